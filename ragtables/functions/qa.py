@@ -140,11 +140,14 @@ def meta(m, key: str) -> Column:
 
 
 def restore_record(m) -> list[Column]:
-    """The nine QA fields rebuilt from a metadata map, under their original names."""
+    """The nine QA fields rebuilt from a metadata map, under their original names.
+
+    Text fields are the stored values verbatim ('' when absent); lists are decoded.
+    """
+    key_of = {field: key for key, field in METADATA_KEYS if field is not None}
     out = []
-    for key, field in METADATA_KEYS:
-        if field is None:
-            continue
+    for field in EXPORT_FIELDS:
+        key = key_of[field]
         if field in LIST_FIELDS:
             out.append(decode_list(meta(m, key), key).alias(field))
         else:

@@ -162,3 +162,65 @@ FROM state GROUP BY collection
 def document_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate length quantiles (code points) of stored documents per collection."""
     return ops.document_length_quantiles(state_of(spark, data_dir))
+
+
+# Default window of the registered append: the first quarter of 2025.
+APPEND_T0 = "2025-01-01 00:00:00"
+APPEND_T1 = "2025-04-01 00:00:00"
+
+
+def append_window(spark: SparkSession, adds: DataFrame, collections: DataFrame, store,
+                  t0: str, t1: str, staging: str) -> DataFrame:
+    """Merge the adds sent in [t0, t1) into ``store``: new ids only, first add wins.
+
+    Rows of unknown collections or with a vector of the wrong length are rejected.  The
+    earliest valid add of each (collection, id) the store lacks is appended; appending the
+    same window again adds nothing.  Returns the appended rows.
+    """
+    from pyspark.sql import functions as F
+    from ragtables.operators.collection import catalogue, first_adds
+
+    ts = F.col("sent_at")
+    window = adds.where((ts >= F.to_timestamp(F.lit(t0))) & (ts < F.to_timestamp(F.lit(t1))))
+    cat = catalogue(collections).select("collection", "dim")
+    valid = window.join(cat, "collection").where(F.size("embedding") == F.col("dim"))
+    new = first_adds(valid.drop("dim")).withColumn("searchable", F.lit(True))
+    return store.append(new, staging)
+
+
+def collection_append(spark: SparkSession, data_dir: str, t0: str = APPEND_T0,
+                      t1: str = APPEND_T1) -> DataFrame:
+    """Append one window of the add log to a store holding the state before ``t0``."""
+    from pyspark.sql import functions as F
+    from ragtables.operators.store import CollectionStore
+
+    adds = tables.index_adds(spark, data_dir)
+    cols = tables.collections(spark, data_dir)
+    root = session.run_path(spark, "collection_append")
+    store = CollectionStore(spark, f"{root}/store")
+    store.register_catalogue(cols)
+    before = build_state(adds.where(F.col("sent_at") < F.to_timestamp(F.lit(t0))), cols)
+    before.write.mode("overwrite").partitionBy("collection").parquet(store.data_path)
+    added = append_window(spark, adds, cols, store, t0, t1, f"{root}/added")
+    return added.select("collection", "id", "document", "embedding", "metadata", "added_at")
+
+
+# The busiest collection of the catalogue, rebuilt by the registered job.
+REBUILD_COLLECTION = "qa_unlabeled_main"
+
+
+def collection_drop_rebuild(spark: SparkSession, data_dir: str,
+                            collection: str = REBUILD_COLLECTION) -> DataFrame:
+    """Replace one stored collection with its first-write-wins contents from the add log.
+
+    The store's model and dimension tags are kept; only the collection's folder is
+    swapped, at job commit.
+    """
+    from ragtables.operators.store import CollectionStore
+
+    adds = tables.index_adds(spark, data_dir)
+    cols = tables.collections(spark, data_dir)
+    store = CollectionStore(spark, session.store_path(spark, "collections"))
+    store.register_catalogue(cols)
+    store.replace(collection, build_state(adds, cols))
+    return store.read(collection)
