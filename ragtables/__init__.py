@@ -7,3 +7,19 @@ DataFrame plan; Python runs on executors only inside Arrow-batched helpers.
 """
 
 __all__ = ["functions", "sources", "sinks", "operators", "plans", "streaming"]
+
+
+def _ship_by_value() -> None:
+    """Serialise the library's executor-side helpers by value.
+
+    The Arrow-batched helpers (block scorer, keyed-JSON writer, embedding client) then run
+    on executors that do not have the package installed.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()

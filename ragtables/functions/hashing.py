@@ -25,12 +25,32 @@ def token_hashes(text) -> Column:
 
 
 def hashed_counts(text, dim: int = DIM) -> Column:
-    """Signed token counts per slot, as array<int> of length ``dim``."""
-    # Each token as +-(slot + 1): the sign carries the hash's parity bit above the slot.
+    """Signed token counts per slot, as array<bigint> of length ``dim``.
+
+    Each token becomes +-(slot + 1), the sign carrying the hash's parity bit above the
+    slot.  The codes are sorted natively, runs of equal codes give (code, count) pairs,
+    and every slot looks up its positive and negative count: about two lambda calls per
+    token plus a constant per row, instead of one per token and slot.
+    """
     signed = F.transform(token_hashes(text), lambda h: F.when(
         F.floor(h / dim) % 2 == 0, h % dim + 1).otherwise(-(h % dim + 1)))
-    return let(signed, lambda sg: F.transform(F.sequence(F.lit(1), F.lit(dim)), lambda i: F.aggregate(
-        sg, F.lit(0), lambda acc, s: acc + F.when(s == i, 1).when(s == -i, -1).otherwise(0))))
+
+    def from_sorted(s):
+        n = F.size(s)
+        ends = F.filter(F.transform(s, lambda x, i: F.struct(x.alias("x"), i.alias("i"))),
+                        lambda e: (e["i"] == n - 1) | (F.get(s, e["i"] + 1) != e["x"]))
+
+        def per_slot(ends_):
+            runs = F.transform(ends_, lambda e, j: F.struct(
+                e["x"].alias("k"),
+                (e["i"] - F.coalesce(F.get(ends_, j - 1)["i"], F.lit(-1))).cast("bigint")
+                .alias("v")))
+            return let(F.map_from_entries(runs), lambda m: F.transform(
+                F.sequence(F.lit(1).cast("bigint"), F.lit(dim).cast("bigint")),
+                lambda i: F.coalesce(F.try_element_at(m, i), F.lit(0).cast("bigint"))
+                - F.coalesce(F.try_element_at(m, -i), F.lit(0).cast("bigint"))))
+        return let(ends, per_slot)
+    return let(F.array_sort(signed), from_sorted)
 
 
 def hashed_embedding(text, dim: int = DIM) -> Column:
