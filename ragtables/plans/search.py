@@ -34,13 +34,24 @@ def searchable(state: DataFrame) -> DataFrame:
     return state.where("searchable").select("collection", "id", "embedding")
 
 
+def materialised(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once to a run folder and read it back.
+
+    The search engine reads its records twice (block sizes and blocks); reading a written
+    table runs the add-log aggregation once and cuts the lineage for retries.
+    """
+    path = session.run_path(spark, job)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def topic_hits(spark: SparkSession, data_dir: str, k: int = TOPIC_K,
                metric: str = "l2sq") -> DataFrame:
     """The k nearest stored records of every usable topic, with the topic's collection."""
     adds, cols, tps = _inputs(spark, data_dir)
-    state = collection_state(adds, cols)
+    recs = materialised(spark, searchable(collection_state(adds, cols)), "knn_records")
     q = tops.usable_topics(tps, cols)
-    hits = knn(q, searchable(state), k, metric)
+    hits = knn(q, recs, k, metric)
     return hits.join(q.select("query_id", "collection"), "query_id")
 
 
@@ -106,7 +117,7 @@ def knn_search(spark: SparkSession, data_dir: str, query_id: int | None = None,
         q = q.join(q.agg(F.min("query_id").alias("query_id")), "query_id")
     else:
         q = q.where(F.col("query_id") == query_id)
-    hits = knn(q, searchable(state), k)
+    hits = knn(q, materialised(spark, searchable(state), "knn_records"), k)
     return (hits.join(q.select("query_id", "collection"), "query_id")
             .join(state.select("collection", "id", "document", "metadata"), ["collection", "id"])
             .select("rank", "id", "distance", "document", "metadata"))
@@ -248,8 +259,8 @@ def hashed_topic_search(spark: SparkSession, data_dir: str, k: int = TOPIC_K) ->
 
     Topics with blank text are skipped; the verbatim text is embedded.
     """
-    recs = (built_records(spark, data_dir).where(F.col("embed_status") == "ok")
-            .select(F.lit(0).alias("_c"), "doc_id", "embedding"))
+    recs = materialised(spark, built_records(spark, data_dir).where(F.col("embed_status") == "ok")
+                        .select(F.lit(0).alias("_c"), "doc_id", "embedding"), "hashed_records")
     tps = tables.topics(spark, data_dir)
     q = (tps.where(~is_blank("query_text"))
          .select(F.lit(0).alias("_c"), "query_id",
@@ -261,7 +272,8 @@ def hashed_topic_search(spark: SparkSession, data_dir: str, k: int = TOPIC_K) ->
 def interactive_search(spark: SparkSession, data_dir: str, question: str = DEFAULT_QUESTION,
                        k: int = SEARCH_K) -> DataFrame:
     """Answer one typed question with its k nearest offline-embedded QA records."""
-    recs = built_records(spark, data_dir).where(F.col("embed_status") == "ok")
+    recs = materialised(spark, built_records(spark, data_dir)
+                        .where(F.col("embed_status") == "ok"), "hashed_records")
     q = (spark.createDataFrame([(0, question)], "query_id bigint, query_text string")
          .select(F.lit(0).alias("_c"), "query_id",
                  hashed_embedding("query_text").alias("embedding")))
