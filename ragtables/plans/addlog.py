@@ -224,3 +224,27 @@ def collection_drop_rebuild(spark: SparkSession, data_dir: str,
     store.register_catalogue(cols)
     store.replace(collection, build_state(adds, cols))
     return store.read(collection)
+
+
+COLLECTION_APPEND_SQL = "WITH " + STATE_CTE_SQL.replace(
+    "FROM index_adds a JOIN", "FROM (SELECT * FROM index_adds WHERE sent_at < "
+    "TIMESTAMPTZ '2025-01-01 00:00:00+00') a JOIN") + """,
+win AS (
+  SELECT a.*, row_number() OVER (PARTITION BY a.collection, a.id
+                                 ORDER BY a.sent_at, a.batch_id, a.attempt) AS rn
+  FROM index_adds a JOIN collections c ON a.collection = c.collection
+  WHERE a.sent_at >= TIMESTAMPTZ '2025-01-01 00:00:00+00'
+    AND a.sent_at < TIMESTAMPTZ '2025-04-01 00:00:00+00' AND len(a.embedding) = c.dim)
+SELECT w.collection, w.id, w.document, w.embedding, w.metadata, w.sent_at AS added_at
+FROM win w WHERE rn = 1 AND NOT EXISTS (
+  SELECT 1 FROM state s WHERE s.collection = w.collection AND s.id = w.id)
+"""
+
+COLLECTION_DROP_REBUILD_SQL = ("WITH " + STATE_CTE_SQL +
+                               " SELECT * FROM state WHERE collection = 'qa_unlabeled_main'")
+
+ADDS_RUNNING_TOTALS_SQL = """
+SELECT collection, count(*) AS n_rows, count(DISTINCT id) AS n_ids,
+       count(*) FILTER (WHERE len(embedding) = 0) AS n_empty, max(sent_at) AS last_sent
+FROM index_adds GROUP BY collection
+"""

@@ -90,14 +90,16 @@ class BuildResult:
 
 def run_index_build(spark: SparkSession, files: DataFrame, store: CollectionStore,
                     collection: str, copy_path: str, quarantine_path: str,
-                    work_path: str) -> BuildResult:
+                    work_path: str, report_path: str | None = None) -> BuildResult:
     """Index uploaded QA files into ``collection`` and keep an embedded JSON copy.
 
     Invalid files are quarantined; records are conformed (latest upload wins), given
     retrieval text and embedded once into ``work_path``, from which every sink reads.
     The collection is created with the hashed model's tag if absent (a tag mismatch
     raises), and only ``ok`` records whose id it lacks are appended.  The JSON copy is
-    rewritten whole, at most 1,000 rows per file.
+    rewritten whole, at most 1,000 rows per file.  The counts of read, embedded,
+    too-short and failed records are written to ``report_path`` (default: the work
+    folder's ``report``).
     """
     summary = file_summary(files)
     (summary.where(~F.col("is_object")).select("file_name", F.lit("invalid_json").alias("reason"))
@@ -107,7 +109,12 @@ def run_index_build(spark: SparkSession, files: DataFrame, store: CollectionStor
     store.ensure(collection, MODEL_NAME, DIM)
     added = store.append(ops.collection_rows(records, collection), f"{work_path}/added")
     sized_json_sink(records.select(*ops.BUILT_COLUMNS), copy_path, 1000)
-    return BuildResult(records.select(*ops.BUILT_COLUMNS), ops.ingest_report(summary, records),
+    report_path = report_path or f"{work_path}/report"
+    (ops.ingest_report(summary, records).withColumn("collection", F.lit(collection))
+     .withColumn("built_at", F.current_timestamp())
+     .write.mode("overwrite").parquet(report_path))
+    return BuildResult(records.select(*ops.BUILT_COLUMNS),
+                       spark.read.parquet(report_path).drop("collection", "built_at"),
                        added, copy_path)
 
 

@@ -228,7 +228,7 @@ SELECT a.query_id AS query_id_a, b.query_id AS query_id_b, count(*) AS shared,
        count(*) / (sa.n + sb.n - count(*)) AS jaccard
 FROM hits a JOIN hits b ON a.collection = b.collection AND a.id = b.id AND a.query_id < b.query_id
 JOIN sizes sa ON sa.query_id = a.query_id JOIN sizes sb ON sb.query_id = b.query_id
-GROUP BY a.query_id, b.query_id, sa.n, sb.n""").replace("WITH ", "WITH ", 1)
+GROUP BY a.query_id, b.query_id, sa.n, sb.n""")
 
 
 def topic_requests_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -283,3 +283,33 @@ def interactive_search(spark: SparkSession, data_dir: str, question: str = DEFAU
     docs = recs.select(F.col("doc_id").alias("id"), F.col("rag_text").alias("document"),
                        meta.alias("metadata"))
     return hits.join(docs, "id").select("rank", "id", "distance", "document", "metadata")
+
+
+# Python's whitespace set as an RE2 class, for DuckDB.
+_WS = (r"[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}"
+       r"\x{202f}\x{205f}\x{3000}]")
+
+QUERY_SLUGS_SQL = f"""
+WITH s AS (
+  SELECT query_id,
+    left(regexp_replace(regexp_extract(query_text, '^{_WS}*([^\\s\\x0b\\x1c-\\x1f\\x{{85}}\\x{{a0}}\\x{{1680}}\\x{{2000}}-\\x{{200a}}\\x{{2028}}\\x{{2029}}\\x{{202f}}\\x{{205f}}\\x{{3000}}]+)', 1),
+                        '[\\\\/*?:"<>|]', '', 'g'), 100) AS w
+  FROM topics),
+t AS (SELECT query_id, CASE WHEN coalesce(w, '') = '' THEN 'default_query' ELSE w END AS query_slug
+      FROM s)
+SELECT query_id, query_slug, count(*) OVER (PARTITION BY query_slug) > 1 AS shared FROM t
+"""
+
+RESULT_KEYS_SQL = KNN_JOIN_SQL.replace(
+    "SELECT query_id, CAST(rank AS INTEGER) AS rank, id, distance FROM ranked WHERE rank <= 3000",
+    """, hits AS (
+  SELECT r.query_id, r.rank, CASE WHEN coalesce(s.metadata['id'], '') <> ''
+         THEN s.metadata['id'] ELSE CAST(r.rank AS VARCHAR) END AS base
+  FROM ranked r JOIN usable u ON r.query_id = u.query_id
+  JOIN state s ON s.collection = u.collection AND s.id = r.id WHERE r.rank <= 3000),
+numbered AS (
+  SELECT query_id, rank, base,
+         row_number() OVER (PARTITION BY query_id, base ORDER BY rank) - 1 AS n FROM hits)
+SELECT query_id, CAST(rank AS INTEGER) AS rank,
+       CASE WHEN n = 0 THEN base ELSE base || '_' || CAST(n AS VARCHAR) END AS result_key
+FROM numbered""")

@@ -13,7 +13,9 @@ from tests.oracle import assert_same, duck_rows
     (search.subset_union, search.SUBSET_UNION_SQL),
     (search.topic_overlap, search.TOPIC_OVERLAP_SQL),
     (search.topic_requests_report, search.TOPIC_REQUESTS_REPORT_SQL),
-], ids=["knn", "cosine", "ip", "search", "union", "overlap", "report"])
+    (search.query_slugs, search.QUERY_SLUGS_SQL),
+    (search.result_keys, search.RESULT_KEYS_SQL),
+], ids=["knn", "cosine", "ip", "search", "union", "overlap", "report", "slugs", "keys"])
 def test_matches_sql(spark, request, which, job, sql):
     d = request.getfixturevalue(which)
     assert_same(job(spark, d), sql, d)
