@@ -40,6 +40,11 @@ def parse_record(raw) -> Column:
     return F.from_json(col(raw), RECORD_SCHEMA)
 
 
+def fill_text_nulls(df):
+    """Replace null with '' in the six text fields of a QA record frame; lists stay."""
+    return df.fillna({f: "" for f in TEXT_FIELDS if f in df.columns})
+
+
 def conformed_fields(rec) -> list[Column]:
     """The nine fields of a parsed record with defaults: '' for text, [] for lists."""
     r = col(rec)
@@ -52,11 +57,15 @@ def conformed_fields(rec) -> list[Column]:
     return out
 
 
-def rag_text(question, contexts, answer) -> Column:
-    """Question, contexts joined by newlines and answer, joined by newlines, not stripped.
+def rag_text(question, contexts, answer, style: str = "spark") -> Column:
+    """Retrieval text of a record.
 
-    With no contexts the text is ``Q\\n\\nA``.
+    ``style="spark"``: question, contexts joined by newlines and answer, joined by
+    newlines, not stripped (``Q\\n\\nA`` with no contexts).  ``style="compact"``: every
+    part on its own line, stripped (``Q\\nA``).
     """
+    if style == "compact":
+        return rag_text_compact(question, contexts, answer)
     return F.concat_ws("\n", col(question), F.array_join(col(contexts), "\n"), col(answer))
 
 

@@ -1,6 +1,6 @@
 """Embedding through a model service, batched per task with timeout and retry.
 
-The service contract is the one of a local embedding server: a POST of
+The service protocol is that of a local embedding server: a POST of
 ``{"model": ..., "prompt": ...}`` answered by ``{"embedding": [...]}``.  Each Spark task
 opens one client, cuts its Arrow batches into requests of ``batch_size`` texts, sends a
 request's texts concurrently, and retries texts that failed or came back without a vector

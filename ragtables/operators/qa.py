@@ -90,6 +90,13 @@ def status_split(built: DataFrame) -> DataFrame:
                         F.when(~kept, F.col("embed_status")).alias("reason"))
 
 
+def keep_embedded(built: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split built records into kept rows and rejected rows carrying their ``reason``."""
+    kept = (F.col("embed_status") == "ok") & (F.size("embedding") > 0)
+    return (built.where(kept),
+            built.where(~kept).withColumn("reason", F.col("embed_status")))
+
+
 def ingest_report(summary: DataFrame, built: DataFrame) -> DataFrame:
     """One row: files read and invalid, records built and their outcomes.
 

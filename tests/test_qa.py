@@ -3,7 +3,7 @@ import json
 import pytest
 
 from ragtables.plans import qa
-from tests import qa_reference as ref
+from tests import qa_bruteforce as ref
 
 DIRS = ["sf001", "odd"]
 

@@ -106,7 +106,7 @@ def test_subset_export_roundtrip(spark, sf001):
 
 def test_hashed_topic_search_matches_bruteforce(spark, sf001):
     import pyarrow.parquet as pq
-    from tests import qa_reference as ref
+    from tests import qa_bruteforce as ref
     recs = {k: w["embedding"] for k, w in ref.built(sf001).items() if w["embed_status"] == "ok"}
     import numpy as np
     ids = sorted(recs)
