@@ -165,8 +165,14 @@ def document_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Default window of the registered append: the first quarter of 2025.
-APPEND_T0 = "2025-01-01 00:00:00"
-APPEND_T1 = "2025-04-01 00:00:00"
+APPEND_T0 = "2025-01-01T00:00:00Z"
+APPEND_T1 = "2025-04-01T00:00:00Z"
+
+
+def instant(t: str):
+    """A timestamp literal; a trailing zone (``Z`` or an offset) fixes the instant."""
+    from pyspark.sql import functions as F
+    return F.lit(t).cast("timestamp")
 
 
 def append_window(spark: SparkSession, adds: DataFrame, collections: DataFrame, store,
@@ -181,7 +187,7 @@ def append_window(spark: SparkSession, adds: DataFrame, collections: DataFrame,
     from ragtables.operators.collection import catalogue, first_adds
 
     ts = F.col("sent_at")
-    window = adds.where((ts >= F.to_timestamp(F.lit(t0))) & (ts < F.to_timestamp(F.lit(t1))))
+    window = adds.where((ts >= instant(t0)) & (ts < instant(t1)))
     cat = catalogue(collections).select("collection", "dim")
     valid = window.join(cat, "collection").where(F.size("embedding") == F.col("dim"))
     new = first_adds(valid.drop("dim")).withColumn("searchable", F.lit(True))
@@ -199,7 +205,7 @@ def collection_append(spark: SparkSession, data_dir: str, t0: str = APPEND_T0,
     root = session.run_path(spark, "collection_append")
     store = CollectionStore(spark, f"{root}/store")
     store.register_catalogue(cols)
-    before = build_state(adds.where(F.col("sent_at") < F.to_timestamp(F.lit(t0))), cols)
+    before = build_state(adds.where(F.col("sent_at") < instant(t0)), cols)
     before.write.mode("overwrite").partitionBy("collection").parquet(store.data_path)
     added = append_window(spark, adds, cols, store, t0, t1, f"{root}/added")
     return added.select("collection", "id", "document", "embedding", "metadata", "added_at")

@@ -71,10 +71,10 @@ def test_append_window_matches_sql_and_is_idempotent(spark, sf001):
     root = session.run_path(spark, "append_twice")
     store = CollectionStore(spark, f"{root}/store")
     adds, cols = tables.index_adds(spark, sf001), tables.collections(spark, sf001)
-    first = addlog.append_window(spark, adds, cols, store, "2024-01-01 00:00:00",
-                                 "2025-01-01 00:00:00", f"{root}/a1")
-    again = addlog.append_window(spark, adds, cols, store, "2024-01-01 00:00:00",
-                                 "2025-01-01 00:00:00", f"{root}/a2")
+    first = addlog.append_window(spark, adds, cols, store, "2024-01-01T00:00:00Z",
+                                 "2025-01-01T00:00:00Z", f"{root}/a1")
+    again = addlog.append_window(spark, adds, cols, store, "2024-01-01T00:00:00Z",
+                                 "2025-01-01T00:00:00Z", f"{root}/a2")
     assert first.count() > 0 and again.count() == 0
     stored = store.read()
     assert stored.count() == stored.select("collection", "id").distinct().count()
