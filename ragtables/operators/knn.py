@@ -31,9 +31,13 @@ from ragtables.operators.collection import vector_norm
 from ragtables.session import raise_window_group_limit
 
 METRICS = ("l2sq", "cosine", "ip")
-RECORD_BLOCK = 20_000
+# Block sizes.  Every query emits up to k candidates per record block, so large record
+# blocks keep the candidate volume (queries x record blocks x k) small; a group returns
+# about query_block x k rows at once, which bounds the query block.  Records are shuffled
+# once per query block of their key, queries once per record block.
+RECORD_BLOCK = 100_000
 QUERY_BLOCK = 512
-_QUERY_CHUNK = 256
+_QUERY_CHUNK = 64
 
 
 def _exact(metric: str, q: np.ndarray, r: np.ndarray) -> np.ndarray:
