@@ -125,7 +125,8 @@ def index_build(spark: SparkSession, data_dir: str, collection: str = OFFLINE_CO
         spark, tables.qa_files(spark, data_dir), store, collection,
         copy_path=session.store_path(spark, "embedded_copy", collection),
         quarantine_path=session.store_path(spark, "quarantine", "qa_index_build"),
-        work_path=session.run_path(spark, "qa_index_build"))
+        work_path=session.scratch_path(spark, "qa_index_build"),
+        report_path=session.store_path(spark, "reports", "qa_index_build", session.run_id()))
 
 
 def qa_index_build(spark: SparkSession, data_dir: str) -> DataFrame:

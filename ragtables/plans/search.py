@@ -40,7 +40,7 @@ def materialised(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
     The search engine reads its records twice (block sizes and blocks); reading a written
     table runs the add-log aggregation once and cuts the lineage for retries.
     """
-    path = session.run_path(spark, job)
+    path = session.scratch_path(spark, job)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -184,7 +184,7 @@ def topic_subset_export(spark: SparkSession, data_dir: str, k: int = TOPIC_K,
     """
     base_dir = base_dir or session.store_path(spark, "subsets")
     run = run or session.run_id()
-    rows_path = f"{base_dir.rstrip('/')}/_rows/{run}"
+    rows_path = session.scratch_path(spark, "topic_subset_rows")
     subset_rows(spark, data_dir, k).write.mode("overwrite").parquet(rows_path)
     rows = spark.read.parquet(rows_path)
     export_subsets(rows, base_dir, run)

@@ -60,3 +60,12 @@ def raise_window_group_limit(spark: SparkSession, k: int) -> None:
     current = int(spark.conf.get(key, "1000"))
     if current < k:
         spark.conf.set(key, str(k))
+
+
+def scratch_path(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run's intermediate tables, under the checkpoint folder.
+
+    Jobs write tables they read more than once (embedded records, ranked rows, search
+    inputs) here, which cuts the lineage and survives the loss of executors.
+    """
+    return _join(checkpoint_dir(spark), "ragtables", job, run_id())

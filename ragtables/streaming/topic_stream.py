@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ragtables import session
 from ragtables.operators.collection import collection_state
 from ragtables.operators.knn import knn_join
 from ragtables.operators.topics import usable_topics
@@ -40,7 +41,8 @@ def topic_stream_search(spark: SparkSession, data_dir: str, run: str | None = No
     cp, out = job_paths(spark, "topic_stream_search", run)
     cols = tables.collections(spark, data_dir)
     state = collection_state(tables.index_adds(spark, data_dir), cols)
+    path = session.scratch_path(spark, "topic_stream_records")
     state.where("searchable").select("collection", "id", "embedding") \
-        .write.mode("overwrite").parquet(f"{out}/records")
-    records = spark.read.parquet(f"{out}/records")
+        .write.mode("overwrite").parquet(path)
+    records = spark.read.parquet(path)
     return run_topic_stream(spark, stream_table(spark, data_dir, "topics"), records, cols, cp, out)
