@@ -208,3 +208,225 @@ def qa_upload_vs_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return (up.select("collection", "doc_id", "rag_text")
             .join(st, ["collection", "doc_id"], "left")
             .select("collection", "doc_id", status.alias("status")))
+
+
+# ---------------------------------------------------------------------------------------
+# DuckDB statements of the QA jobs.  Keyed files are read with json_each, which keeps
+# repeated keys in file order; text fields take JSON numbers as their text.
+
+_WS = (r"[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}"
+       r"\x{202f}\x{205f}\x{3000}]")
+
+
+def _strip(x: str) -> str:
+    return f"regexp_replace({x}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+_TEXT_FIELDS = ("QUESTION", "LONG_ANSWER", "YEAR", "reasoning_required_pred",
+                "reasoning_free_pred", "final_decision")
+_LIST_FIELDS = ("CONTEXTS", "LABELS", "MESHES")
+
+
+def _text_sql(f: str) -> str:
+    return f"coalesce(json_extract_string(value, '$.{f}'), '') AS {f}"
+
+
+def _list_sql(f: str) -> str:
+    return (f"coalesce(CASE WHEN json_type(value, '$.{f}') = 'ARRAY' THEN "
+            f"from_json(json_extract(value, '$.{f}'), '[\"VARCHAR\"]') END, "
+            f"CAST([] AS VARCHAR[])) AS {f}")
+
+
+_ENTRIES_CTE = """
+objects AS (
+  SELECT file_name, collection, uploaded_at, content FROM qa_files
+  WHERE CASE WHEN json_valid(content) THEN json_type(content) = 'OBJECT' ELSE false END),
+entries AS (
+  SELECT o.file_name, o.collection, o.uploaded_at, e.key AS doc_id, e.value, e.type, e.id AS pos
+  FROM objects o, json_each(o.content) e),
+lasts AS (
+  SELECT *, row_number() OVER (PARTITION BY file_name, doc_id ORDER BY pos DESC) AS rn,
+         count(*) OVER (PARTITION BY file_name, doc_id) AS n_same
+  FROM entries),
+records AS (SELECT * FROM lasts WHERE rn = 1 AND type = 'OBJECT')"""
+
+QA_RECORDS_UNPIVOT_SQL = "WITH " + _ENTRIES_CTE + """
+SELECT file_name, doc_id, CAST(len(json_keys(value)) AS INTEGER) AS n_fields,
+       n_same > 1 AS duplicated
+FROM records
+"""
+
+_CONFORM_CTE = _ENTRIES_CTE + """,
+winners AS (
+  SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY uploaded_at DESC, file_name DESC) AS w
+  FROM records),
+conformed AS (
+  SELECT doc_id, file_name AS source_file, collection,
+         """ + ",\n         ".join(
+    [_text_sql("QUESTION"), _list_sql("CONTEXTS"), _text_sql("LONG_ANSWER"),
+     _list_sql("LABELS"), _list_sql("MESHES"), _text_sql("YEAR"),
+     _text_sql("reasoning_required_pred"), _text_sql("reasoning_free_pred"),
+     _text_sql("final_decision")]) + """
+  FROM winners WHERE w = 1),
+rag AS (
+  SELECT *,
+    QUESTION || chr(10) || coalesce(list_aggregate(CONTEXTS, 'string_agg', chr(10)), '')
+      || chr(10) || LONG_ANSWER AS rag_text,
+    """ + _strip("array_to_string(list_filter(list_concat([QUESTION], CONTEXTS, [LONG_ANSWER]), "
+                 "lambda x: x IS NOT NULL), chr(10))") + """ AS rag_text_compact
+  FROM conformed),
+embeddable AS (
+  SELECT *, length(""" + _strip("rag_text") + """) >= 5 AS embeddable FROM rag)"""
+
+QA_CONFORM_SQL = "WITH " + _CONFORM_CTE + """
+SELECT doc_id, source_file, QUESTION, CONTEXTS, LONG_ANSWER, LABELS, MESHES, YEAR,
+       reasoning_required_pred, reasoning_free_pred, final_decision FROM conformed
+"""
+
+QA_RAG_TEXT_SQL = ("WITH " + _CONFORM_CTE +
+                   " SELECT doc_id, rag_text, rag_text_compact, embeddable FROM embeddable")
+
+
+def _hashed_cte(name: str, source: str, id_col: str, text: str) -> str:
+    """Offline hashed vectors of ``text`` for the rows of ``source``, as CTE ``name``.
+
+    U+0130 lower-cases to 'i' plus U+0307 (full case mapping, as Spark and Python do);
+    DuckDB's own ``lower`` maps it to 'i', so it is replaced first.
+    """
+    return f"""
+{name}_tokens AS (
+  SELECT {id_col} AS _id, tok FROM {source},
+  unnest(list_filter(regexp_split_to_array(
+    lower(replace({text}, chr(304), 'i' || chr(775))), '{_WS}+'), lambda x: x <> ''))
+    AS u(tok)),
+{name}_hashes AS (
+  SELECT _id, CAST(('0x' || substr(md5(tok), 1, 8)) AS BIGINT) AS h FROM {name}_tokens),
+{name}_slots AS (
+  SELECT _id, h % 64 AS slot, sum(CASE WHEN (h // 64) % 2 = 0 THEN 1 ELSE -1 END) AS c
+  FROM {name}_hashes GROUP BY _id, slot),
+{name}_maps AS (
+  SELECT _id, map_from_entries(list((slot, c))) AS m, sqrt(sum(c * c)) AS norm
+  FROM {name}_slots GROUP BY _id),
+{name} AS (
+  SELECT s.{id_col} AS _id, list_transform(range(64), lambda i:
+      CAST(CASE WHEN coalesce(v.norm, 0) = 0 THEN 0.0
+                ELSE coalesce(v.m[i], 0) / v.norm END AS FLOAT)) AS embedding
+  FROM {source} s LEFT JOIN {name}_maps v ON v._id = s.{id_col})"""
+
+
+_BUILT_CTE = _CONFORM_CTE + ",\n" + "ok_text AS (SELECT doc_id, " + _strip("rag_text") + \
+    " AS t FROM embeddable WHERE embeddable)," + \
+    _hashed_cte("vectors", "ok_text", "doc_id", "t") + """,
+built AS (
+  SELECT e.doc_id, e.QUESTION, e.CONTEXTS, e.LONG_ANSWER, e.LABELS, e.MESHES, e.YEAR,
+         e.reasoning_required_pred, e.reasoning_free_pred, e.final_decision, e.rag_text,
+         coalesce(v.embedding, CAST([] AS FLOAT[])) AS embedding,
+         CASE WHEN e.embeddable THEN 'ok' ELSE 'too_short' END AS embed_status
+  FROM embeddable e LEFT JOIN vectors v ON v._id = e.doc_id)"""
+
+QA_EMBED_HASHED_SQL = ("WITH " + _BUILT_CTE +
+                       " SELECT doc_id, embedding FROM built WHERE embed_status = 'ok'")
+QA_INDEX_BUILD_SQL = "WITH " + _BUILT_CTE + " SELECT * FROM built"
+EMBEDDED_COPY_WRITE_SQL = QA_INDEX_BUILD_SQL
+EMBED_STATUS_SPLIT_SQL = ("WITH " + _BUILT_CTE + """
+SELECT doc_id, embed_status = 'ok' AND len(embedding) > 0 AS kept,
+       CASE WHEN embed_status = 'ok' AND len(embedding) > 0 THEN NULL ELSE embed_status END AS reason
+FROM built""")
+
+
+def _json_list_sql(f: str) -> str:
+    return ("'[' || coalesce(array_to_string(list_transform(" + f +
+            ", lambda x: to_json(x)::VARCHAR), ', '), '') || ']'")
+
+
+METADATA_ENCODE_SQL = "WITH " + _BUILT_CTE + """
+SELECT doc_id, MAP {'id': doc_id, 'question': QUESTION, 'labels': """ + _json_list_sql("LABELS") + """,
+  'meshes': """ + _json_list_sql("MESHES") + """, 'year': YEAR,
+  'reasoning_required_pred': reasoning_required_pred, 'reasoning_free_pred': reasoning_free_pred,
+  'final_decision': final_decision, 'contexts': """ + _json_list_sql("CONTEXTS") + """,
+  'long_answer': LONG_ANSWER} AS metadata
+FROM built WHERE embed_status = 'ok'
+"""
+
+INGEST_REPORT_SQL = "WITH " + _BUILT_CTE + """
+SELECT (SELECT count(*) FROM qa_files) AS files_read,
+       (SELECT count(*) FROM qa_files) - (SELECT count(*) FROM objects) AS files_invalid,
+       count(*) AS total, count(*) FILTER (WHERE embed_status = 'ok') AS embedded,
+       count(*) FILTER (WHERE embed_status = 'too_short') AS too_short,
+       count(*) FILTER (WHERE embed_status = 'failed') AS failed
+FROM built
+"""
+
+QA_FILES_QUARANTINE_SQL = """
+WITH f AS (
+  SELECT file_name, content,
+         CASE WHEN json_valid(content) THEN json_type(content) = 'OBJECT' ELSE false END AS is_obj
+  FROM qa_files),
+e AS (
+  SELECT f.file_name, x.key, x.type, x.id AS pos FROM f, json_each(f.content) x WHERE f.is_obj),
+stats AS (
+  SELECT file_name, bool_and(type IN ('OBJECT', 'NULL')) AS values_ok, count(*) AS n_keys,
+         count(*) FILTER (WHERE type = 'NULL') AS n_null,
+         count(*) - count(DISTINCT key) AS n_duplicate_keys FROM e GROUP BY file_name),
+lasts AS (
+  SELECT file_name, key, type,
+         row_number() OVER (PARTITION BY file_name, key ORDER BY pos DESC) AS rn FROM e),
+recs AS (
+  SELECT file_name, count(*) FILTER (WHERE type = 'OBJECT') AS n_records FROM lasts
+  WHERE rn = 1 GROUP BY file_name),
+v AS (
+  SELECT f.file_name, f.is_obj AND coalesce(s.values_ok, true) AS valid, s.n_keys, s.n_null,
+         s.n_duplicate_keys, r.n_records
+  FROM f LEFT JOIN stats s ON s.file_name = f.file_name
+  LEFT JOIN recs r ON r.file_name = f.file_name)
+SELECT file_name, valid,
+       CASE WHEN valid THEN coalesce(n_keys, 0) END AS n_keys,
+       CASE WHEN valid THEN coalesce(n_null, 0) END AS n_null,
+       CASE WHEN valid THEN coalesce(n_duplicate_keys, 0) END AS n_duplicate_keys,
+       CASE WHEN valid THEN coalesce(n_records, 0) END AS n_records,
+       CASE WHEN valid THEN NULL ELSE 'invalid_json' END AS reason
+FROM v
+"""
+
+KEYED_JSON_EXPORT_SQL = ("WITH " + _BUILT_CTE +
+                         " SELECT doc_id, 0 AS shard FROM built WHERE embed_status = 'ok'")
+
+
+def _upload_vs_index_sql() -> str:
+    from ragtables.plans.addlog import STATE_CTE_SQL
+    return "WITH " + STATE_CTE_SQL + ", " + _CONFORM_CTE + """
+SELECT r.collection, r.doc_id,
+       CASE WHEN s.id IS NULL THEN 'new' WHEN s.document = r.rag_text THEN 'same'
+            ELSE 'changed' END AS status
+FROM rag r LEFT JOIN state s ON s.collection = r.collection AND s.id = r.doc_id
+"""
+
+
+QA_UPLOAD_VS_INDEX_SQL = _upload_vs_index_sql()
+
+
+def hashed_search_sql(query_source: str, k: int, final: str) -> str:
+    """Search of the offline-embedded records with hashed query vectors.
+
+    ``query_source`` is a CTE body with (query_id, query_text); ``final`` selects from
+    ``ranked`` (query_id, rank, doc_id, distance).
+    """
+    return ("WITH " + _BUILT_CTE + ",\nq AS (" + query_source + ")," +
+            _hashed_cte("qvec", "q", "query_id", "query_text") + f""",
+scored AS (
+  SELECT v._id AS query_id, b.doc_id,
+         list_sum(list_transform(list_zip(v.embedding, b.embedding), lambda p:
+           (CAST(p[1] AS DOUBLE) - CAST(p[2] AS DOUBLE)) *
+           (CAST(p[1] AS DOUBLE) - CAST(p[2] AS DOUBLE)))) AS distance
+  FROM qvec v JOIN built b ON b.embed_status = 'ok'),
+ranked AS (
+  SELECT query_id, doc_id, distance,
+         CAST(row_number() OVER (PARTITION BY query_id ORDER BY distance, doc_id) AS INTEGER)
+           AS rank
+  FROM scored)
+""" + final.replace("{k}", str(k)))
+
+QA_INDEX_RESUME_SQL = METADATA_ENCODE_SQL.replace(
+    "SELECT doc_id, MAP {", "SELECT doc_id AS id, rag_text AS document, embedding, MAP {")
+QA_INDEX_STREAM_SQL = ("WITH " + _BUILT_CTE +
+                       " SELECT doc_id AS id, embedding FROM built WHERE embed_status = 'ok'")

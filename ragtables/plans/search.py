@@ -13,7 +13,8 @@ from ragtables.operators import topics as tops
 from ragtables.operators.collection import collection_state
 from ragtables.operators.knn import knn_join as knn
 from ragtables.plans.addlog import STATE_CTE_SQL
-from ragtables.plans.qa import built_records
+from ragtables.plans.qa import _json_list_sql as _json_list
+from ragtables.plans.qa import built_records, hashed_search_sql
 from ragtables.sinks.json_sinks import keyed_object_sink
 from ragtables.sources import tables
 
@@ -313,3 +314,19 @@ numbered AS (
 SELECT query_id, CAST(rank AS INTEGER) AS rank,
        CASE WHEN n = 0 THEN base ELSE base || '_' || CAST(n AS VARCHAR) END AS result_key
 FROM numbered""")
+
+
+HASHED_TOPIC_SEARCH_SQL = hashed_search_sql(
+    "SELECT query_id, query_text FROM topics WHERE regexp_replace(query_text, "
+    "'^' || '" + _WS + "' || '+|' || '" + _WS + "' || '+$', '', 'g') <> ''",
+    TOPIC_K, "SELECT query_id, rank, doc_id, distance FROM ranked WHERE rank <= {k}")
+
+INTERACTIVE_SEARCH_SQL = hashed_search_sql(
+    "SELECT 0 AS query_id, '" + DEFAULT_QUESTION.replace("'", "''") + "' AS query_text",
+    SEARCH_K, """SELECT r.rank, r.doc_id AS id, r.distance, b.rag_text AS document,
+  MAP {'id': b.doc_id, 'question': b.QUESTION, 'labels': """ + _json_list("b.LABELS") + """,
+       'meshes': """ + _json_list("b.MESHES") + """, 'year': b.YEAR,
+       'reasoning_required_pred': b.reasoning_required_pred,
+       'reasoning_free_pred': b.reasoning_free_pred, 'final_decision': b.final_decision,
+       'contexts': """ + _json_list("b.CONTEXTS") + """, 'long_answer': b.LONG_ANSWER} AS metadata
+FROM ranked r JOIN built b ON b.doc_id = r.doc_id WHERE r.rank <= {k}""")

@@ -138,3 +138,26 @@ def test_status_split(spark, odd):
     for r in qa.embed_status_split(spark, odd).collect():
         ok = want[r.doc_id]["embed_status"] == "ok"
         assert r.kept == ok and r.reason == (None if ok else "too_short")
+
+
+from tests.oracle import assert_same
+
+
+@pytest.mark.parametrize("which", DIRS)
+@pytest.mark.parametrize("job,sql", [
+    (qa.qa_records_unpivot, qa.QA_RECORDS_UNPIVOT_SQL),
+    (qa.qa_conform, qa.QA_CONFORM_SQL),
+    (qa.qa_rag_text, qa.QA_RAG_TEXT_SQL),
+    (qa.qa_embed_hashed, qa.QA_EMBED_HASHED_SQL),
+    (qa.qa_index_build, qa.QA_INDEX_BUILD_SQL),
+    (qa.embed_status_split, qa.EMBED_STATUS_SPLIT_SQL),
+    (qa.metadata_encode, qa.METADATA_ENCODE_SQL),
+    (qa.ingest_report, qa.INGEST_REPORT_SQL),
+    (qa.qa_files_quarantine, qa.QA_FILES_QUARANTINE_SQL),
+    (qa.keyed_json_export, qa.KEYED_JSON_EXPORT_SQL),
+    (qa.qa_upload_vs_index, qa.QA_UPLOAD_VS_INDEX_SQL),
+], ids=["unpivot", "conform", "rag", "hashed", "build", "split", "encode", "report", "quarantine",
+        "keyed", "upload"])
+def test_matches_sql(spark, request, which, job, sql):
+    d = request.getfixturevalue(which)
+    assert_same(job(spark, d), sql, d)

@@ -15,7 +15,10 @@ from tests.oracle import assert_same, duck_rows
     (search.topic_requests_report, search.TOPIC_REQUESTS_REPORT_SQL),
     (search.query_slugs, search.QUERY_SLUGS_SQL),
     (search.result_keys, search.RESULT_KEYS_SQL),
-], ids=["knn", "cosine", "ip", "search", "union", "overlap", "report", "slugs", "keys"])
+    (search.hashed_topic_search, search.HASHED_TOPIC_SEARCH_SQL),
+    (search.interactive_search, search.INTERACTIVE_SEARCH_SQL),
+], ids=["knn", "cosine", "ip", "search", "union", "overlap", "report", "slugs", "keys",
+        "hashed", "interactive"])
 def test_matches_sql(spark, request, which, job, sql):
     d = request.getfixturevalue(which)
     assert_same(job(spark, d), sql, d)
