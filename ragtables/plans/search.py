@@ -330,3 +330,38 @@ INTERACTIVE_SEARCH_SQL = hashed_search_sql(
        'reasoning_free_pred': b.reasoning_free_pred, 'final_decision': b.final_decision,
        'contexts': """ + _json_list("b.CONTEXTS") + """, 'long_answer': b.LONG_ANSWER} AS metadata
 FROM ranked r JOIN built b ON b.doc_id = r.doc_id WHERE r.rank <= {k}""")
+
+
+def _topic_subset_export_sql() -> str:
+    from ragtables.plans.metadata import _decode_sql
+    slug_word = ("left(regexp_replace(regexp_extract(t.query_text, '^" + _WS + "*([^\\s\\x0b"
+                 "\\x1c-\\x1f\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}"
+                 "\\x{202f}\\x{205f}\\x{3000}]+)', 1), '[\\\\/*?:\"<>|]', '', 'g'), 100)")
+    return KNN_JOIN_SQL.replace(
+        "SELECT query_id, CAST(rank AS INTEGER) AS rank, id, distance FROM ranked WHERE rank <= 3000",
+        """, hits AS (
+  SELECT r.query_id, r.rank, s.metadata,
+         CASE WHEN coalesce(s.metadata['id'], '') <> '' THEN s.metadata['id']
+              ELSE CAST(r.rank AS VARCHAR) END AS base
+  FROM ranked r JOIN usable u ON r.query_id = u.query_id
+  JOIN state s ON s.collection = u.collection AND s.id = r.id WHERE r.rank <= 3000),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY query_id, base ORDER BY rank) - 1 AS n FROM hits),
+slugs AS (
+  SELECT t.query_id, CASE WHEN coalesce(""" + slug_word + """, '') = '' THEN 'default_query'
+         ELSE """ + slug_word + """ END AS query_slug FROM topics t)
+SELECT h.query_id, sl.query_slug, CAST(h.rank AS INTEGER) AS rank,
+  CASE WHEN h.n = 0 THEN h.base ELSE h.base || '_' || CAST(h.n AS VARCHAR) END AS result_key,
+  coalesce(h.metadata['question'], '') AS QUESTION,
+  """ + _decode_sql("h.metadata['contexts']", "contexts") + """ AS CONTEXTS,
+  """ + _decode_sql("h.metadata['labels']", "labels") + """ AS LABELS,
+  """ + _decode_sql("h.metadata['meshes']", "meshes") + """ AS MESHES,
+  coalesce(h.metadata['year'], '') AS YEAR,
+  coalesce(h.metadata['reasoning_required_pred'], '') AS reasoning_required_pred,
+  coalesce(h.metadata['reasoning_free_pred'], '') AS reasoning_free_pred,
+  coalesce(h.metadata['final_decision'], '') AS final_decision,
+  coalesce(h.metadata['long_answer'], '') AS LONG_ANSWER
+FROM numbered h JOIN slugs sl ON sl.query_id = h.query_id""")
+
+
+TOPIC_SUBSET_EXPORT_SQL = _topic_subset_export_sql()

@@ -17,8 +17,9 @@ from tests.oracle import assert_same, duck_rows
     (search.result_keys, search.RESULT_KEYS_SQL),
     (search.hashed_topic_search, search.HASHED_TOPIC_SEARCH_SQL),
     (search.interactive_search, search.INTERACTIVE_SEARCH_SQL),
+    (search.topic_subset_export, search.TOPIC_SUBSET_EXPORT_SQL),
 ], ids=["knn", "cosine", "ip", "search", "union", "overlap", "report", "slugs", "keys",
-        "hashed", "interactive"])
+        "hashed", "interactive", "subset"])
 def test_matches_sql(spark, request, which, job, sql):
     d = request.getfixturevalue(which)
     assert_same(job(spark, d), sql, d)
