@@ -62,7 +62,8 @@ def collection_state(adds: DataFrame, collections: DataFrame) -> DataFrame:
 
 def write_state(state: DataFrame, path: str) -> None:
     """Replace the state table at ``path``, one folder per collection."""
-    state.select(*STATE_COLUMNS).write.mode("overwrite").partitionBy("collection").parquet(path)
+    (state.select(*STATE_COLUMNS).hint("rebalance", "collection")
+     .write.mode("overwrite").partitionBy("collection").parquet(path))
 
 
 def read_state(spark: SparkSession, path: str) -> DataFrame:
