@@ -128,3 +128,21 @@ def test_hashed_topic_search_matches_bruteforce(spark, sf001):
         want = [ids[i] for i in order]
         mine = [x[1] for x in sorted(got[t["query_id"]])]
         assert mine == want
+
+
+def test_overlap_buckets_do_not_change_result(spark):
+    from ragtables.operators.topics import topic_overlap
+    from tests.oracle import as_tuples, spark_rows
+    # made-up hits: a hot record chosen by every topic, plus a few shared ones
+    rows = [(q, "c1", "hot", 1, 0.0) for q in range(1, 30)]
+    rows += [(q, "c1", f"r{q % 5}", 2, 0.5) for q in range(1, 30)]
+    rows += [(q, "c2", "hot", 1, 0.0) for q in range(40, 45)]
+    hits = spark.createDataFrame(rows, "query_id bigint, collection string, id string, "
+                                       "rank int, distance double")
+    plain = topic_overlap(hits, chunk=10_000)
+    bucketed = topic_overlap(hits, chunk=1, max_buckets=7)
+    cols = plain.columns
+    a, b = as_tuples(spark_rows(plain), cols), as_tuples(spark_rows(bucketed), cols)
+    assert a == b
+    by_pair = {(r[0], r[1]): r[2] for r in a}
+    assert by_pair[(1, 6)] == 2 and by_pair[(1, 2)] == 1 and (1, 40) not in by_pair
