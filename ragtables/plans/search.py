@@ -215,8 +215,13 @@ SUBSET_UNION_SQL = KNN_JOIN_SQL.replace(
 
 
 def topic_overlap(spark: SparkSession, data_dir: str, k: int = TOPIC_K) -> DataFrame:
-    """Overlap of the subsets of topics on the same collection: shared ids and Jaccard index."""
-    return tops.topic_overlap(topic_hits(spark, data_dir, k))
+    """Overlap of the subsets of topics on the same collection: shared ids and Jaccard index.
+
+    The hits feed three branches (pair counts, per-record fan-out, subset sizes), so they
+    are written once and read back instead of being searched three times.
+    """
+    hits = materialised(spark, topic_hits(spark, data_dir, k), "overlap_hits")
+    return tops.topic_overlap(hits)
 
 
 TOPIC_OVERLAP_SQL = KNN_JOIN_SQL.replace(

@@ -144,3 +144,15 @@ def test_overlap_buckets_do_not_change_result(spark):
     assert a == b
     by_pair = {(r[0], r[1]): r[2] for r in a}
     assert by_pair[(1, 6)] == 2 and by_pair[(1, 2)] == 1 and (1, 40) not in by_pair
+
+
+def test_search_equals_join_for_one_topic(spark, sf001):
+    from ragtables.operators.topics import usable_topics
+    from ragtables.sources import tables
+    q = usable_topics(tables.topics(spark, sf001), tables.collections(spark, sf001))
+    qid = q.agg({"query_id": "max"}).collect()[0][0]
+    one = [(r.rank, r.id, r.distance) for r in
+           search.knn_search(spark, sf001, query_id=qid, k=5).orderBy("rank").collect()]
+    joined = [(r.rank, r.id, r.distance) for r in
+              search.knn_join(spark, sf001, k=5).where(f"query_id = {qid}").orderBy("rank").collect()]
+    assert one == joined and len(one) > 0
