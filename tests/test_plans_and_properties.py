@@ -78,3 +78,14 @@ def test_hashed_embedding_matches_python(spark, s):
         hashed_embedding("s").alias("e")).collect()[0].e
     want = hashed_vector(s)
     assert len(got) == 64 and all(abs(a - b) < 1e-6 for a, b in zip(got, want))
+
+
+def test_registry_runs_from_the_command_line(spark, sf0001, scratch):
+    import os
+    from ragtables.__main__ import main
+    from ragtables.plans.registry import JOBS
+    # a rerun of qa_index_build is the resume, so it has no job of its own
+    assert len(JOBS) == 62 and "qa_index_build" in JOBS
+    out = os.path.join(scratch, "cli_out")
+    assert main(["adds_per_day", sf0001, out]) == 0
+    assert spark.read.parquet(out).count() > 0
