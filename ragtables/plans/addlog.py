@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ragtables import session
 from ragtables.operators import addlog as ops
+from ragtables.operators.collection import catalogue, first_adds, read_state, write_state
 from ragtables.operators.collection import collection_state as build_state
 from ragtables.operators.collection import collection_stats as stats_of
-from ragtables.operators.collection import read_state, write_state
+from ragtables.operators.store import CollectionStore
 from ragtables.sources import tables
 
 # Shared DuckDB fragment: the first-write-wins contents of every catalogued collection.
@@ -171,7 +173,6 @@ APPEND_T1 = "2025-04-01T00:00:00Z"
 
 def instant(t: str):
     """A timestamp literal; a trailing zone (``Z`` or an offset) fixes the instant."""
-    from pyspark.sql import functions as F
     return F.lit(t).cast("timestamp")
 
 
@@ -183,9 +184,6 @@ def append_window(spark: SparkSession, adds: DataFrame, collections: DataFrame,
     earliest valid add of each (collection, id) the store lacks is appended; appending the
     same window again adds nothing.  Returns the appended rows.
     """
-    from pyspark.sql import functions as F
-    from ragtables.operators.collection import catalogue, first_adds
-
     ts = F.col("sent_at")
     window = adds.where((ts >= instant(t0)) & (ts < instant(t1)))
     cat = catalogue(collections).select("collection", "dim")
@@ -197,9 +195,6 @@ def append_window(spark: SparkSession, adds: DataFrame, collections: DataFrame,
 def collection_append(spark: SparkSession, data_dir: str, t0: str = APPEND_T0,
                       t1: str = APPEND_T1) -> DataFrame:
     """Append one window of the add log to a store holding the state before ``t0``."""
-    from pyspark.sql import functions as F
-    from ragtables.operators.store import CollectionStore
-
     adds = tables.index_adds(spark, data_dir)
     cols = tables.collections(spark, data_dir)
     root = session.run_path(spark, "collection_append")
@@ -222,8 +217,6 @@ def collection_drop_rebuild(spark: SparkSession, data_dir: str,
     The store's model and dimension tags are kept; only the collection's folder is
     swapped, at job commit.
     """
-    from ragtables.operators.store import CollectionStore
-
     adds = tables.index_adds(spark, data_dir)
     cols = tables.collections(spark, data_dir)
     store = CollectionStore(spark, session.store_path(spark, "collections"))

@@ -52,7 +52,7 @@ def _is_json_list_sql(s: str) -> str:
             f"THEN json_type({s}) = 'ARRAY' ELSE false END)")
 
 
-def _decode_sql(v: str, field: str) -> str:
+def decode_list_sql(v: str, field: str) -> str:
     s = _strip_sql(v)
     parts = [f"CASE WHEN {v} IS NULL THEN CAST([] AS VARCHAR[])",
              f"WHEN {_is_json_list_sql(s)} "
@@ -69,9 +69,9 @@ def _decode_sql(v: str, field: str) -> str:
 
 _DECODED_CTE = f"""decoded AS (
   SELECT collection, id,
-  {_decode_sql("metadata['contexts']", "contexts")} AS contexts,
-  {_decode_sql("metadata['labels']", "labels")} AS labels,
-  {_decode_sql("metadata['meshes']", "meshes")} AS meshes
+  {decode_list_sql("metadata['contexts']", "contexts")} AS contexts,
+  {decode_list_sql("metadata['labels']", "labels")} AS labels,
+  {decode_list_sql("metadata['meshes']", "meshes")} AS meshes
   FROM state)"""
 
 METADATA_DECODE_SQL = ("WITH " + STATE_CTE_SQL + ", " + _DECODED_CTE +

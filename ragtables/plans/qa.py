@@ -15,6 +15,7 @@ from ragtables.operators import embed as emb
 from ragtables.operators import qa as ops
 from ragtables.operators.collection import collection_state as build_state
 from ragtables.operators.store import CollectionStore
+from ragtables.plans.addlog import STATE_CTE_SQL
 from ragtables.sinks.json_sinks import keyed_object_sink, sized_json_sink
 from ragtables.sources import tables
 from ragtables.sources.keyed_json import file_summary
@@ -334,16 +335,16 @@ SELECT doc_id, embed_status = 'ok' AND len(embedding) > 0 AS kept,
 FROM built""")
 
 
-def _json_list_sql(f: str) -> str:
+def json_list_sql(f: str) -> str:
     return ("'[' || coalesce(array_to_string(list_transform(" + f +
             ", lambda x: to_json(x)::VARCHAR), ', '), '') || ']'")
 
 
 METADATA_ENCODE_SQL = "WITH " + _BUILT_CTE + """
-SELECT doc_id, MAP {'id': doc_id, 'question': QUESTION, 'labels': """ + _json_list_sql("LABELS") + """,
-  'meshes': """ + _json_list_sql("MESHES") + """, 'year': YEAR,
+SELECT doc_id, MAP {'id': doc_id, 'question': QUESTION, 'labels': """ + json_list_sql("LABELS") + """,
+  'meshes': """ + json_list_sql("MESHES") + """, 'year': YEAR,
   'reasoning_required_pred': reasoning_required_pred, 'reasoning_free_pred': reasoning_free_pred,
-  'final_decision': final_decision, 'contexts': """ + _json_list_sql("CONTEXTS") + """,
+  'final_decision': final_decision, 'contexts': """ + json_list_sql("CONTEXTS") + """,
   'long_answer': LONG_ANSWER} AS metadata
 FROM built WHERE embed_status = 'ok'
 """
@@ -393,7 +394,6 @@ KEYED_JSON_EXPORT_SQL = ("WITH " + _BUILT_CTE +
 
 
 def _upload_vs_index_sql() -> str:
-    from ragtables.plans.addlog import STATE_CTE_SQL
     return "WITH " + STATE_CTE_SQL + ", " + _CONFORM_CTE + """
 SELECT r.collection, r.doc_id,
        CASE WHEN s.id IS NULL THEN 'new' WHEN s.document = r.rag_text THEN 'same'

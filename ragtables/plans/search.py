@@ -13,7 +13,8 @@ from ragtables.operators import topics as tops
 from ragtables.operators.collection import collection_state
 from ragtables.operators.knn import knn_join as knn
 from ragtables.plans.addlog import STATE_CTE_SQL
-from ragtables.plans.qa import _json_list_sql as _json_list
+from ragtables.plans.metadata import decode_list_sql
+from ragtables.plans.qa import json_list_sql
 from ragtables.plans.qa import built_records, hashed_search_sql
 from ragtables.sinks.json_sinks import keyed_object_sink
 from ragtables.sources import tables
@@ -329,16 +330,15 @@ HASHED_TOPIC_SEARCH_SQL = hashed_search_sql(
 INTERACTIVE_SEARCH_SQL = hashed_search_sql(
     "SELECT 0 AS query_id, '" + DEFAULT_QUESTION.replace("'", "''") + "' AS query_text",
     SEARCH_K, """SELECT r.rank, r.doc_id AS id, r.distance, b.rag_text AS document,
-  MAP {'id': b.doc_id, 'question': b.QUESTION, 'labels': """ + _json_list("b.LABELS") + """,
-       'meshes': """ + _json_list("b.MESHES") + """, 'year': b.YEAR,
+  MAP {'id': b.doc_id, 'question': b.QUESTION, 'labels': """ + json_list_sql("b.LABELS") + """,
+       'meshes': """ + json_list_sql("b.MESHES") + """, 'year': b.YEAR,
        'reasoning_required_pred': b.reasoning_required_pred,
        'reasoning_free_pred': b.reasoning_free_pred, 'final_decision': b.final_decision,
-       'contexts': """ + _json_list("b.CONTEXTS") + """, 'long_answer': b.LONG_ANSWER} AS metadata
+       'contexts': """ + json_list_sql("b.CONTEXTS") + """, 'long_answer': b.LONG_ANSWER} AS metadata
 FROM ranked r JOIN built b ON b.doc_id = r.doc_id WHERE r.rank <= {k}""")
 
 
 def _topic_subset_export_sql() -> str:
-    from ragtables.plans.metadata import _decode_sql
     slug_word = ("left(regexp_replace(regexp_extract(t.query_text, '^" + _WS + "*([^\\s\\x0b"
                  "\\x1c-\\x1f\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}"
                  "\\x{202f}\\x{205f}\\x{3000}]+)', 1), '[\\\\/*?:\"<>|]', '', 'g'), 100)")
@@ -358,9 +358,9 @@ slugs AS (
 SELECT h.query_id, sl.query_slug, CAST(h.rank AS INTEGER) AS rank,
   CASE WHEN h.n = 0 THEN h.base ELSE h.base || '_' || CAST(h.n AS VARCHAR) END AS result_key,
   coalesce(h.metadata['question'], '') AS QUESTION,
-  """ + _decode_sql("h.metadata['contexts']", "contexts") + """ AS CONTEXTS,
-  """ + _decode_sql("h.metadata['labels']", "labels") + """ AS LABELS,
-  """ + _decode_sql("h.metadata['meshes']", "meshes") + """ AS MESHES,
+  """ + decode_list_sql("h.metadata['contexts']", "contexts") + """ AS CONTEXTS,
+  """ + decode_list_sql("h.metadata['labels']", "labels") + """ AS LABELS,
+  """ + decode_list_sql("h.metadata['meshes']", "meshes") + """ AS MESHES,
   coalesce(h.metadata['year'], '') AS YEAR,
   coalesce(h.metadata['reasoning_required_pred'], '') AS reasoning_required_pred,
   coalesce(h.metadata['reasoning_free_pred'], '') AS reasoning_free_pred,
