@@ -149,3 +149,20 @@ def knn_join(queries: DataFrame, records: DataFrame, k: int, metric: str = "l2sq
     w = Window.partitionBy(qid).orderBy(F.col("distance"), F.col(rid))
     return (cands.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select(qid, F.col("rank").cast("int"), rid, "distance"))
+
+
+def nearest(records: DataFrame, vector, k: int = 5, metric: str = "l2sq",
+            rid: str = "id", vec: str = "embedding") -> DataFrame:
+    """The k records nearest to one given vector: (rank, id, distance).
+
+    ``records`` holds (rid, vec) rows whose vectors have the length of ``vector``; rows of
+    another length are left out.
+    """
+    spark = records.sparkSession
+    q = spark.createDataFrame([(0, [float(x) for x in vector])],
+                              f"query_id bigint, {vec} array<double>")
+    recs = (records.where(F.size(vec) == len(vector))
+            .select(F.lit(0).alias("_k"), F.col(rid), F.col(vec)))
+    hits = knn_join(q.select(F.lit(0).alias("_k"), "query_id", vec), recs, k, metric,
+                    keys=["_k"], rid=rid, vec=vec)
+    return hits.select("rank", rid, "distance")

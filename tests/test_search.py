@@ -156,3 +156,15 @@ def test_search_equals_join_for_one_topic(spark, sf001):
     joined = [(r.rank, r.id, r.distance) for r in
               search.knn_join(spark, sf001, k=5).where(f"query_id = {qid}").orderBy("rank").collect()]
     assert one == joined and len(one) > 0
+
+
+def test_nearest_to_one_vector(spark):
+    from ragtables.operators.knn import nearest
+    # made-up records: d has no vector and e has the wrong length
+    recs = spark.createDataFrame(
+        [("a", [1.0, 0.0]), ("b", [0.0, 1.0]), ("c", [2.0, 0.0]), ("d", []), ("e", [1.0])],
+        "id string, embedding array<float>")
+    rows = nearest(recs, [0.0, 0.0], k=5).orderBy("rank").collect()
+    assert [(r.id, r.distance) for r in rows] == [("a", 1.0), ("b", 1.0), ("c", 4.0)]
+    cos = nearest(recs, [1.0, 0.0], k=2, metric="cosine").orderBy("rank").collect()
+    assert [r.id for r in cos] == ["a", "c"]
