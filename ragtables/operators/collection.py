@@ -8,7 +8,7 @@ pure function of the add log: for each (collection, id) the add with the least
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,14 +36,15 @@ def catalogue(collections: DataFrame) -> DataFrame:
 def first_adds(adds: DataFrame) -> DataFrame:
     """One row per (collection, id): the add with the least (sent_at, batch_id, attempt).
 
-    ``min_by`` aggregates map-side first, so repeated and resent rows shrink before the
-    shuffle and a hot collection is spread over the (collection, id) hash space.
+    A row_number() = 1 window that Catalyst turns into a WindowGroupLimit on both sides of
+    the shuffle: every map partition keeps one row per (collection, id) before the
+    exchange, so repeats, resends and a hot id shrink before the payload moves.  (A
+    ``min_by`` aggregation reduces map-side in the same way and measured the same.)
     """
-    order = F.struct(*[F.col(c) for c in ORDER_KEY])
-    payload = F.struct("document", "embedding", "metadata", F.col("sent_at").alias("added_at"))
-    return (adds.groupBy("collection", "id")
-            .agg(F.min_by(payload, order).alias("w"))
-            .select("collection", "id", "w.document", "w.embedding", "w.metadata", "w.added_at"))
+    w = Window.partitionBy("collection", "id").orderBy(*[F.col(c) for c in ORDER_KEY])
+    return (adds.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
+            .select("collection", "id", "document", "embedding", "metadata",
+                    F.col("sent_at").alias("added_at")))
 
 
 def collection_state(adds: DataFrame, collections: DataFrame) -> DataFrame:
