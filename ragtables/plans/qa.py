@@ -89,9 +89,32 @@ class BuildResult:
     copy_path: str
 
 
+def service_records(spark: SparkSession, files: DataFrame, make_transport, dim: int,
+                    work_path: str, **embed_options) -> DataFrame:
+    """Built records whose vectors come from a model service instead of the hashed embedder.
+
+    Conformed records are written once, embedded in batches with retry, and joined back
+    by doc_id.  A vector whose length is not ``dim`` counts as ``failed``.
+    """
+    conformed_path = f"{work_path}/conformed"
+    ops.with_rag_text(ops.conform(files)).write.mode("overwrite").parquet(conformed_path)
+    conformed = spark.read.parquet(conformed_path)
+    vectors = emb.embed_text(conformed, "rag_text", "doc_id", make_transport, role="document",
+                             **embed_options)
+    wrong = (F.col("embed_status") == "ok") & (F.size("embedding") != dim)
+    vectors = vectors.select(
+        "doc_id",
+        F.when(wrong, F.array().cast("array<float>")).otherwise(F.col("embedding"))
+        .alias("embedding"),
+        F.when(wrong, F.lit("failed")).otherwise(F.col("embed_status")).alias("embed_status"))
+    return (conformed.join(vectors, "doc_id")
+            .select(*ops.BUILT_COLUMNS, "collection", "source_file"))
+
+
 def run_index_build(spark: SparkSession, files: DataFrame, store: CollectionStore,
                     collection: str, copy_path: str, quarantine_path: str,
-                    work_path: str, report_path: str | None = None) -> BuildResult:
+                    work_path: str, report_path: str | None = None, make_transport=None,
+                    model: str = MODEL_NAME, dim: int = DIM, **embed_options) -> BuildResult:
     """Index uploaded QA files into ``collection`` and keep an embedded JSON copy.
 
     Invalid files are quarantined; records are conformed (latest upload wins), given
@@ -100,14 +123,20 @@ def run_index_build(spark: SparkSession, files: DataFrame, store: CollectionStor
     raises), and only ``ok`` records whose id it lacks are appended.  The JSON copy is
     rewritten whole, at most 1,000 rows per file.  The counts of read, embedded,
     too-short and failed records are written to ``report_path`` (default: the work
-    folder's ``report``).
+    folder's ``report``).  With ``make_transport`` the vectors come from that model
+    service (see ``operators.embed.embed_text``) and the collection is tagged with
+    ``model`` and ``dim``.
     """
     summary = file_summary(files)
     (summary.where(~F.col("is_object")).select("file_name", F.lit("invalid_json").alias("reason"))
      .write.mode("overwrite").parquet(quarantine_path))
-    ops.build_records(files).write.mode("overwrite").parquet(f"{work_path}/records")
+    if make_transport is None:
+        built = ops.build_records(files)
+    else:
+        built = service_records(spark, files, make_transport, dim, work_path, **embed_options)
+    built.write.mode("overwrite").parquet(f"{work_path}/records")
     records = spark.read.parquet(f"{work_path}/records")
-    store.ensure(collection, MODEL_NAME, DIM)
+    store.ensure(collection, model, dim)
     added = store.append(ops.collection_rows(records, collection), f"{work_path}/added")
     sized_json_sink(records.select(*ops.BUILT_COLUMNS), copy_path, 1000)
     report_path = report_path or f"{work_path}/report"

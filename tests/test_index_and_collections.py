@@ -144,3 +144,29 @@ def test_model_backend_matches_offline(spark, sf001):
     for r in qa.qa_embed_hashed(spark, sf001).collect():
         assert model[r.doc_id].embed_status == "ok"
         assert np.allclose(model[r.doc_id].embedding, r.embedding, atol=1e-6)
+
+
+def test_index_build_with_a_model_service(spark, sf0001):
+    from ragtables.plans.qa import run_index_build
+    from ragtables.sources import tables
+
+    class FourDims:
+        """Made-up embedding service: 4-dimension vectors, none for texts with 'zz'."""
+
+        def __call__(self, texts):
+            return [None if "zz" in t else [1.0, 0.0, float(len(t) % 7), 1.0] for t in texts]
+
+    root = session.run_path(spark, "service_build")
+    store = CollectionStore(spark, f"{root}/store")
+    res = run_index_build(spark, tables.qa_files(spark, sf0001), store, "qa_model",
+                          copy_path=f"{root}/copy", quarantine_path=f"{root}/q",
+                          work_path=f"{root}/work", make_transport=FourDims,
+                          model="made-up-model", dim=4, pause=0.0)
+    rows = res.records.collect()
+    rep = res.report.collect()[0]
+    assert rep.total == len(rows) == rep.embedded + rep.too_short + rep.failed
+    ok = [r for r in rows if r.embed_status == "ok"]
+    assert ok and all(len(r.embedding) == 4 for r in ok)
+    assert store.read("qa_model").count() == len(ok)
+    tags = {r.collection: (r.embedding_model, r.dim) for r in store.tags().collect()}
+    assert tags["qa_model"] == ("made-up-model", 4)
