@@ -37,7 +37,7 @@ METRICS = ("l2sq", "cosine", "ip")
 # once per query block of their key, queries once per record block.
 RECORD_BLOCK = 100_000
 QUERY_BLOCK = 512
-_QUERY_CHUNK = 64
+_QUERY_CHUNK = 128
 
 
 def _exact(metric: str, q: np.ndarray, r: np.ndarray) -> np.ndarray:
