@@ -170,3 +170,20 @@ def test_index_build_with_a_model_service(spark, sf0001):
     assert store.read("qa_model").count() == len(ok)
     tags = {r.collection: (r.embedding_model, r.dim) for r in store.tags().collect()}
     assert tags["qa_model"] == ("made-up-model", 4)
+
+
+def test_replace_with_no_rows_empties_only_that_collection(spark):
+    root = session.run_path(spark, "empty_rebuild")
+    store = CollectionStore(spark, root)
+    rows = spark.createDataFrame(
+        [("c1", "a", "x", [1.0], {"id": "a"}, None, True),
+         ("c2", "b", "y", [1.0], {"id": "b"}, None, True)],
+        "collection string, id string, document string, embedding array<float>, "
+        "metadata map<string,string>, added_at timestamp, searchable boolean")
+    rows.write.partitionBy("collection").parquet(store.data_path)
+    store.replace("c1", rows.limit(0))
+    assert store.read("c1").count() == 0
+    assert [r.id for r in store.read("c2").collect()] == ["b"]
+    store.replace("c1", rows)
+    assert [r.id for r in store.read("c1").collect()] == ["a"]
+    assert [r.id for r in store.read("c2").collect()] == ["b"]
