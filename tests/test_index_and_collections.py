@@ -82,7 +82,7 @@ def test_append_window_matches_sql_and_is_idempotent(spark, sf001):
 def test_drop_rebuild_replaces_contents(spark, sf001):
     from ragtables.plans.addlog import state_of
     store = CollectionStore(spark, session.store_path(spark, "collections"))
-    # a stale row that the rebuild must remove
+    # a made-up stale row that the rebuild must remove
     stale = spark.createDataFrame(
         [("qa_unlabeled_main", "stale-id", "x", [0.0], {"id": "stale-id"}, None, False)],
         "collection string, id string, document string, embedding array<float>, "
@@ -175,6 +175,7 @@ def test_index_build_with_a_model_service(spark, sf0001):
 def test_replace_with_no_rows_empties_only_that_collection(spark):
     root = session.run_path(spark, "empty_rebuild")
     store = CollectionStore(spark, root)
+    # made-up collection rows
     rows = spark.createDataFrame(
         [("c1", "a", "x", [1.0], {"id": "a"}, None, True),
          ("c2", "b", "y", [1.0], {"id": "b"}, None, True)],
