@@ -6,9 +6,19 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ragtables.llm import phrase_index, shards, simhash, source_mix, token_counts
+from ragtables.llm import (languages, line_dedup, line_quality, personal_data, phrase_index, shards, simhash,
+                           source_mix, token_counts, url_filter)
 from ragtables.sources.tables import read_table
 
+#: Rules for page URLs: hosts with their subdomains, and how the path starts.
+URL_RULES = [
+    url_filter.Rule("org", "/", True),
+    url_filter.Rule("example.org", "/es/", False),
+    url_filter.Rule("example.org", "/en/1", False),
+    url_filter.Rule("com", "/fr/", True),
+    url_filter.Rule("com", "/de/", False),
+]
+
 
 def document_token_counts(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Tokens of every document, and whether it exceeds a context of 1,024 tokens.
@@ -21,6 +31,11 @@ def document_token_counts(spark: SparkSession, data_dir: str, tokenizer: str | N
         return token_counts.with_token_counts(read_table(spark, data_dir, "documents"), file.read())
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules and content share of every document, and whether it is good enough to keep."""
+    return line_quality.with_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix of all sources, weighted 5, 2, 1 in turn, takes of every document."""
     return source_mix.mixed_documents(read_table(spark, data_dir, "documents"))
@@ -36,6 +51,26 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash.near_duplicates(read_table(spark, data_dir, "documents"))
 
 
+def document_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of every document that an earlier document has, give or take one edit."""
+    return line_dedup.repeated_lines(read_table(spark, data_dir, "documents"))
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forty shards with equal numbers of documents, equal texts together where they fit."""
     return shards.sharded_documents(read_table(spark, data_dir, "documents"))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mail and network addresses, card and phone numbers in every document."""
+    return personal_data.personal_data(read_table(spark, data_dir, "documents"))
+
+
+def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to crawl every page's URL, by ``URL_RULES`` and by what they let through elsewhere."""
+    return url_filter.judged_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, told from its text."""
+    return languages.with_languages(read_table(spark, data_dir, "documents"))

@@ -101,15 +101,27 @@ def source_key():
     return F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
 
 
+def _sized(docs: DataFrame) -> DataFrame:
+    words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    return docs.select("doc_id", "source", source_key().alias("key"), words.alias("size"))
+
+
 def mixed_documents(docs: DataFrame, most: float = 3.0) -> DataFrame:
     """How many words the mix takes of each row of ``docs`` (doc_id, text, source).
 
     Columns: doc_id, size (words; null text: 0), source_size, target and taken (repeats counted). A null
     source is a source of its own. Reruns agree. Other columns are not read.
     """
-    sized = saved(docs.select("doc_id", "source", source_key().alias("key"),
-                              F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")), "mix_sizes")
+    sized = saved(_sized(docs), "mix_sizes")
     all_docs, taken = mix(sized, source_weights(sized), most)
     words = taken.groupBy("row").agg(F.sum(F.col("last") - F.col("first")).alias("taken"))
     return all_docs.join(words, "row", "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+
+
+def repeats(docs: DataFrame, most: float = 3.0) -> DataFrame:
+    """How often each document of ``docs`` (doc_id, text, source) starts in the mix: (doc_id, times), 1 at least."""
+    sized = saved(_sized(docs), "mix_sizes")
+    all_docs, taken = mix(sized, source_weights(sized), most)
+    starts = taken.where("first = 0 and last > first").groupBy("row").agg(F.count("*").cast("int").alias("times"))
+    return all_docs.join(starts, "row").groupBy("doc_id").agg(F.max("times").alias("times"))
