@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ragtables.session import scratch_path
 
 #: Rows that one window of a running sum holds on average.
-BUCKET_ROWS = 100_000
+BUCKET_ROWS = 10_000
 
 
 def saved(rows: DataFrame, name: str) -> DataFrame:
