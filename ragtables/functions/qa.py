@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ragtables.functions.strict_json import parse_strict
 from ragtables.functions.text import col, strip
 
 # The nine fields of a QA record, in the order the records carry them.
@@ -113,7 +114,7 @@ def encode_metadata(doc_id, fields: dict, strip_scalars: bool = False) -> Column
 
 def _strict_json_list(t: Column) -> Column:
     looks = t.startswith("[") & t.endswith("]")
-    return F.when(looks, F.from_json(t, "array<string>", {"allowSingleQuotes": "false"}))
+    return F.when(looks, parse_strict(t, "array<string>"))
 
 
 def decode_list(value, field: str) -> Column:

@@ -10,20 +10,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ragtables.functions.qa import TEXT_FIELDS
+from ragtables.functions.strict_json import parse_strict
 from ragtables.functions.text import let
 
 RAW_MAP = "map<string,string>"
+# A number in a text field. The parser would rewrite it (2011.50 as 2011.5), so it is quoted first.
+# Inside a JSON string the field name's quotes are escaped, so that nothing there matches.
+_NUMBER_FIELD = (r'("(?:' + "|".join(TEXT_FIELDS) + r')"\s*:\s*)'
+                 r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=\s*[,}])")
 
 
 def parse_keyed(content) -> F.Column:
     """The file as a map of doc_id to raw record text; null when it is not a JSON object."""
     c = F.col(content) if isinstance(content, str) else content
-    return F.from_json(c, RAW_MAP)
+    return parse_strict(F.regexp_replace(c, _NUMBER_FIELD, '$1"$2"'), RAW_MAP)
 
 
 def is_record(raw) -> F.Column:
-    """True when a raw value is a JSON object."""
-    return raw.startswith("{")
+    """True when a raw value is a JSON object, not a string that starts like one."""
+    return raw.startswith("{") & parse_strict(raw, RAW_MAP).isNotNull()
 
 
 def _sorted_entries(m) -> F.Column:

@@ -27,7 +27,7 @@ def run_index_stream(spark: SparkSession, files: DataFrame, store: CollectionSto
 
     def batch(df: DataFrame, epoch: int) -> None:
         summary = file_summary(df)
-        quarantine.commit(summary.where(~F.col("valid"))
+        quarantine.commit(summary.where(~F.col("is_object"))
                           .select("file_name", "reason"), epoch)
         rows = ops.collection_rows(ops.build_records(df), collection)
         store.append(rows, f"{out}/staging/epoch={epoch}/{session.run_id()}")
