@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ragtables.functions.text import char_length, utc_day
@@ -110,3 +110,26 @@ def running_totals(adds: DataFrame) -> DataFrame:
                  F.count_distinct("id").alias("n_ids"),
                  F.count_if(F.size("embedding") == 0).alias("n_empty"),
                  F.max("sent_at").alias("last_sent")))
+
+
+def window_diff(adds: DataFrame, collections: DataFrame, t0: Column, t1: Column) -> DataFrame:
+    """What appending the adds sent in [t0, t1) to the state before t0 would change, per (collection, id).
+
+    ``added`` ids are new and have a valid add; their first valid add is kept. All other valid adds are
+    ignored, and those that differ from the kept add count as changed. Unknown collections and vectors of the
+    wrong length are rejected.
+    """
+    order = F.struct("sent_at", "batch_id", "attempt")
+    content = content_fingerprint(*ROW_CONTENT)
+    rows = (adds.where(F.col("sent_at") < t1).join(catalogue(collections).select("collection", "dim"), "collection", "left")
+            .select("collection", "id", order.alias("at"), content.alias("content"), (F.col("sent_at") < t0).alias("earlier"),
+                    F.coalesce(F.size("embedding") != F.col("dim"), F.lit(True)).alias("rejected")))
+    kept = (rows.where("earlier or not rejected").groupBy("collection", "id")
+            .agg(F.min_by("content", F.struct(~F.col("earlier"), "at")).alias("kept"), F.max("earlier").alias("held")))
+    counted = (rows.where("not earlier").join(kept, ["collection", "id"], "left").groupBy("collection", "id")
+               .agg(F.count("*").alias("n_adds"), F.count_if("rejected").alias("n_rejected"),
+                    F.count_if(~F.col("rejected") & (F.col("content") != F.col("kept"))).alias("n_changed"),
+                    F.coalesce(F.max("held"), F.lit(False)).alias("held")))
+    added = ~F.col("held") & (F.col("n_adds") > F.col("n_rejected"))
+    return counted.select("collection", "id", added.alias("added"), "n_adds", "n_rejected",
+                          (F.col("n_adds") - F.col("n_rejected") - added.cast("int")).alias("n_ignored"), "n_changed")

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ragtables.operators.joins import checked_broadcast
 from ragtables.operators.collection import vector_norm
 from ragtables.session import raise_window_group_limit
 
@@ -131,6 +132,8 @@ def knn_join(queries: DataFrame, records: DataFrame, k: int, metric: str = "l2sq
              .select(*keys,
                      F.ceil(F.col("_nr") / record_block).cast("int").alias("_rb"),
                      F.ceil(F.col("_nq") / query_block).cast("int").alias("_tb")))
+    # One row per key: broadcast, so that no vector is shuffled by its key alone.
+    sizes = checked_broadcast(sizes)
     blocks = ["_tblock", "_rblock"]
     rside = (rq.join(sizes, keys)
              .withColumn("_rblock", F.pmod(F.xxhash64(rid), F.col("_rb")).cast("int"))

@@ -65,3 +65,30 @@ def label_sections(state: DataFrame) -> DataFrame:
     return (labels.groupBy("collection", "label")
             .agg(F.count(F.lit(1)).alias("n_occurrences"),
                  F.count_distinct("id").alias("n_records")))
+
+
+ANSWERS = ("yes", "no", "maybe")
+PREDICTORS = ("reasoning_required_pred", "reasoning_free_pred")
+
+
+def prediction_scores(records: DataFrame) -> DataFrame:
+    """Accuracy and macro F1 of the stored predictions against the final decisions.
+
+    ``records`` holds restored QA records. A record counts for a predictor if its prediction and its
+    decision are both yes, no or maybe, in any case and with outer white space. F1 is averaged over the
+    answers that occur on either side.
+    """
+    both = records.select("collection", F.lower(strip("final_decision")).alias("due"), F.explode(F.array(*(
+        F.struct(F.lit(p).alias("predictor"), F.lower(strip(p)).alias("said")) for p in PREDICTORS))).alias("p"))
+    rows = both.select("collection", "due", "p.*").withColumn("scored", F.col("due").isin(*ANSWERS) & F.col("said").isin(*ANSWERS))
+    counts = []
+    for a in ANSWERS:
+        hit, named = (F.col("due") == a) & (F.col("said") == a), (F.col("due") == a).cast("int") + (F.col("said") == a).cast("int")
+        counts += [F.count_if(F.col("scored") & hit).alias(f"hit_{a}"), F.sum(F.when(F.col("scored"), named).otherwise(0)).alias(f"named_{a}")]
+    scores = F.array(*(F.when(F.col(f"named_{a}") > 0, 2 * F.col(f"hit_{a}") / F.col(f"named_{a}")) for a in ANSWERS))
+    known = F.filter(scores, lambda x: x.isNotNull())
+    return (rows.groupBy("collection", "predictor").agg(F.count_if("scored").alias("n_scored"), F.count_if(~F.col("scored")).alias("n_unscored"), *counts)
+            .where("n_scored > 0")
+            .select("collection", "predictor", "n_scored", "n_unscored",
+                    (sum((F.col(f"hit_{a}") for a in ANSWERS), F.lit(0)) / F.col("n_scored")).alias("accuracy"),
+                    (F.aggregate(known, F.lit(0.0), lambda a, x: a + x) / F.size(known)).alias("macro_f1")))

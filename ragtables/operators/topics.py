@@ -77,7 +77,7 @@ def subset_union(hits: DataFrame) -> DataFrame:
                  F.min("distance").alias("min_distance")))
 
 
-def topic_overlap(hits: DataFrame, chunk: int = 64, max_buckets: int = 64) -> DataFrame:
+def topic_overlap(hits: DataFrame, chunk: int = 64) -> DataFrame:
     """Pairs of topics on one collection sharing ids, with shared count and Jaccard index.
 
     Topic pairs are formed per chosen record.  To keep a record chosen by very many topics
@@ -86,7 +86,7 @@ def topic_overlap(hits: DataFrame, chunk: int = 64, max_buckets: int = 64) -> Da
     """
     h = hits.select("collection", "id", "query_id")
     per_id = h.groupBy("collection", "id").agg(F.count(F.lit(1)).alias("_n"))
-    b = F.least(F.lit(max_buckets), F.greatest(F.lit(1), F.ceil(F.sqrt(F.col("_n") / chunk))))
+    b = F.greatest(F.lit(1), F.ceil(F.sqrt(F.col("_n") / chunk)))
     hb = (h.join(per_id.where(F.col("_n") > 1), ["collection", "id"])
           .withColumn("_b", b.cast("int"))
           .withColumn("_own", F.pmod(F.xxhash64("query_id"), F.col("_b")).cast("int")))

@@ -206,6 +206,21 @@ def collection_append(spark: SparkSession, data_dir: str, t0: str = APPEND_T0,
     return added.select("collection", "id", "document", "embedding", "metadata", "added_at")
 
 
+def collection_window_diff(spark: SparkSession, data_dir: str, t0: str = "2025-10-01T00:00:00Z",
+                           t1: str = "2026-01-01T00:00:00Z") -> DataFrame:
+    """Audit a window of the add log before it is appended; totals per collection go to a report table.
+
+    No stored collection is touched.
+    """
+    path = session.scratch_path(spark, "collection_window_diff")
+    ops.window_diff(tables.index_adds(spark, data_dir), tables.collections(spark, data_dir), instant(t0), instant(t1)).write.parquet(path)
+    rows = spark.read.parquet(path)
+    totals = rows.groupBy("collection").agg(F.count_if("added").alias("n_added"), *(F.sum(c).alias(c) for c in (
+        "n_adds", "n_rejected", "n_ignored", "n_changed")))
+    totals.write.mode("overwrite").parquet(session.store_path(spark, "reports", "collection_window_diff"))
+    return rows
+
+
 # The busiest collection of the catalogue, rebuilt by the registered job.
 REBUILD_COLLECTION = "qa_unlabeled_main"
 

@@ -33,6 +33,11 @@ def decision_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.decisions(state_of(spark, data_dir))
 
 
+def decision_prediction_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the stored predictions match the final decisions, per collection."""
+    return ops.prediction_scores(ops.restored_records(state_of(spark, data_dir)))
+
+
 def label_section_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Context section labels per collection, by occurrences and by records."""
     return ops.label_sections(state_of(spark, data_dir))

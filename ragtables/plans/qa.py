@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ragtables import session
@@ -63,22 +63,26 @@ def qa_embed_hashed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_transport(spark: SparkSession):
-    """A factory of the embedding client named by the session, or the in-process embedder.
+    """A factory of the embedding client named by the session.
 
-    ``spark.ragtables.embed.url`` names the service endpoint and
-    ``spark.ragtables.embed.model`` the model; without a URL the hashed embedder answers.
+    ``spark.ragtables.embed.url`` names the service endpoint and ``spark.ragtables.embed.model``
+    the model. Without a URL this fails: other vectors must not pass for the model's.
     """
     url = spark.conf.get(EMBED_URL_CONF, None)
     model = spark.conf.get(EMBED_MODEL_CONF, MODEL_NAME)
-    if url:
-        return lambda: emb.HttpEmbedder(url, model)
-    return lambda: emb.HashedEmbedder(DIM)
+    if not url:
+        raise ValueError(f"set {EMBED_URL_CONF} to the embedding service's address")
+    return lambda: emb.HttpEmbedder(url, model)
 
 
-def qa_embed_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Embed every conformed record through the model service, batched, with retry."""
+def qa_embed_model(spark: SparkSession, data_dir: str, make_transport=None) -> DataFrame:
+    """Embed every conformed record through the model service, batched, with retry.
+
+    ``make_transport`` makes the client on each executor; by default the session names the service.
+    """
+    make_transport = make_transport or model_transport(spark)
     df = ops.with_rag_text(ops.conform(tables.qa_files(spark, data_dir)))
-    return emb.embed_text(df, "rag_text", "doc_id", model_transport(spark), role="document")
+    return emb.embed_text(df, "rag_text", "doc_id", make_transport, role="document")
 
 
 @dataclass
@@ -194,6 +198,11 @@ def embedded_copy_write(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(COPY_SCHEMA).json(path)
 
 
+def keyed_shard(shards: int) -> Column:
+    """The shard of a record in a keyed export."""
+    return F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int")
+
+
 def keyed_export(records: DataFrame, path: str, shards: int = 1) -> None:
     """Write ``ok`` records as ``shards`` JSON objects {doc_id: record} under ``path``.
 
@@ -202,8 +211,7 @@ def keyed_export(records: DataFrame, path: str, shards: int = 1) -> None:
     """
     ok = records.where(F.col("embed_status") == "ok")
     value = F.to_json(F.struct("doc_id", *RECORD_FIELDS, "rag_text", "embedding"))
-    shard = F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int")
-    keyed_object_sink(ok.select(shard.alias("shard"), "doc_id", value.alias("record")),
+    keyed_object_sink(ok.select(keyed_shard(shards).alias("shard"), "doc_id", value.alias("record")),
                       path, ["shard"], "doc_id", "record", ["doc_id"])
 
 
@@ -216,9 +224,11 @@ def read_keyed_export(spark: SparkSession, path: str) -> DataFrame:
 
 def keyed_json_export(spark: SparkSession, data_dir: str, shards: int = 1) -> DataFrame:
     """Export the kept records as keyed JSON objects in ``shards`` files; list where each landed."""
-    path = session.store_path(spark, "exports", "keyed_json")
-    keyed_export(built_records(spark, data_dir), path, shards)
-    return read_keyed_export(spark, path)
+    work = session.scratch_path(spark, "keyed_json")
+    built_records(spark, data_dir).where(F.col("embed_status") == "ok").write.parquet(work)
+    records = spark.read.parquet(work)
+    keyed_export(records, session.store_path(spark, "exports", "keyed_json"), shards)
+    return records.select("doc_id", keyed_shard(shards).alias("shard"))
 
 
 def metadata_encode(spark: SparkSession, data_dir: str, strip_scalars: bool = False) -> DataFrame:

@@ -18,6 +18,9 @@ JOBS = {
     "collection_append": addlog.collection_append,
     "collection_drop_rebuild": addlog.collection_drop_rebuild,
     # stored metadata
+    "collection_window_diff": addlog.collection_window_diff,
+    "subset_balance_report": search.subset_balance_report,
+    "decision_prediction_scores": metadata.decision_prediction_scores,
     "metadata_decode": metadata.metadata_decode,
     "restore_qa_records": metadata.restore_qa_records,
     "metadata_key_coverage": metadata.metadata_key_coverage,

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ragtables import session
 from ragtables.functions.hashing import hashed_embedding
 from ragtables.functions.qa import EXPORT_FIELDS, RECORD_FIELDS, encode_metadata
-from ragtables.functions.text import is_blank
+from ragtables.functions.slugs import query_slug
+from ragtables.functions.text import is_blank, strip
 from ragtables.operators import topics as tops
 from ragtables.operators.collection import collection_state
 from ragtables.operators.knn import knn_join as knn
@@ -113,12 +114,14 @@ def knn_search(spark: SparkSession, data_dir: str, query_id: int | None = None,
     topic gives no rows.
     """
     adds, cols, tps = _inputs(spark, data_dir)
-    state = collection_state(adds, cols)
     q = tops.usable_topics(tps, cols)
     if query_id is None:
         q = q.join(q.agg(F.min("query_id").alias("query_id")), "query_id")
     else:
         q = q.where(F.col("query_id") == query_id)
+    # Only the topic's own collection is rebuilt from the log.
+    names = [row["collection"] for row in q.select("collection").distinct().collect()]
+    state = collection_state(adds.where(F.col("collection").isin(names)), cols)
     hits = knn(q, materialised(spark, searchable(state), "knn_records"), k)
     return (hits.join(q.select("query_id", "collection"), "query_id")
             .join(state.select("collection", "id", "document", "metadata"), ["collection", "id"])
@@ -156,25 +159,25 @@ def export_subsets(rows: DataFrame, base_dir: str, run: str) -> str:
     """Write one keyed JSON object per topic under ``base_dir/run``; return that folder.
 
     Keys are result keys in rank order and values the nine-field records, without
-    distances.  Each topic gets its own folder ``query_slug=<slug>/query_id=<id>``, so
-    topics sharing a slug never overwrite each other.
+    distances.  Each topic gets its own folder ``query_id=<id>``: names made from
+    topic texts could be too long for a file system, or be shared.
     """
     path = f"{base_dir.rstrip('/')}/{run}"
     value = F.to_json(F.struct(*EXPORT_FIELDS))
-    keyed_object_sink(rows.select("query_slug", "query_id", "rank", "result_key",
+    keyed_object_sink(rows.select("query_id", "rank", "result_key",
                                   value.alias("record")),
-                      path, ["query_slug", "query_id"], "result_key", "record", ["rank"])
+                      path, ["query_id"], "result_key", "record", ["rank"])
     return path
 
 
-def read_manifest(spark: SparkSession, path: str) -> DataFrame:
+def read_manifest(spark: SparkSession, path: str, topics: DataFrame) -> DataFrame:
     """List the subset files of an export run: topic, slug, record count and file path."""
-    files = (spark.read.schema("value string, query_slug string, query_id bigint")
-             .text(path, wholetext=True))
+    slugs = topics.select("query_id", query_slug("query_text").alias("query_slug"))
+    files = (spark.read.schema("value string, query_id bigint").text(path, wholetext=True)
+             .withColumn("path", F.input_file_name()).join(slugs, "query_id"))
     return files.select("query_id", "query_slug",
                         F.size(F.from_json("value", "map<string,string>")).cast("bigint")
-                        .alias("n_records"),
-                        F.input_file_name().alias("path"))
+                        .alias("n_records"), "path")
 
 
 def topic_subset_export(spark: SparkSession, data_dir: str, k: int = TOPIC_K,
@@ -199,7 +202,15 @@ def subset_export_manifest(spark: SparkSession, data_dir: str, k: int = TOPIC_K,
     base_dir = base_dir or session.store_path(spark, "subsets")
     run = run or session.run_id()
     topic_subset_export(spark, data_dir, k, base_dir, run)
-    return read_manifest(spark, f"{base_dir.rstrip('/')}/{run}")
+    return read_manifest(spark, f"{base_dir.rstrip('/')}/{run}", tables.topics(spark, data_dir))
+
+
+def subset_balance_report(spark: SparkSession, data_dir: str, k: int = TOPIC_K) -> DataFrame:
+    """Each topic's subset by final decision and publication year, with each group's share of it."""
+    groups = subset_rows(spark, data_dir, k).groupBy("query_id", F.lower(strip("final_decision")).alias("final_decision"),
+                                                     strip("YEAR").alias("year")).agg(F.count("*").alias("n_records"))
+    whole = F.sum("n_records").over(Window.partitionBy("query_id"))
+    return groups.withColumn("share", F.col("n_records") / whole)
 
 
 def subset_union(spark: SparkSession, data_dir: str, k: int = TOPIC_K) -> DataFrame:

@@ -23,6 +23,10 @@ def store_root(spark: SparkSession) -> str:
     root = spark.conf.get(STORE_CONF, None)
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
+        sc = spark.sparkContext
+        if not sc.master.startswith("local") and not sc.getConf().contains("spark.sql.warehouse.dir"):
+            # Spark's default is a folder of the driver's machine, which executors don't share.
+            raise ValueError(f"on a cluster, set {STORE_CONF} or spark.sql.warehouse.dir to shared storage")
     return _join(root, "ragtables")
 
 

@@ -2,7 +2,9 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from ragtables import session
+from ragtables.functions.hashing import DIM
 from ragtables.operators import ivf
+from ragtables.operators.embed import HashedEmbedder
 from ragtables.operators.store import CollectionStore
 from ragtables.plans import addlog, search, vector_index
 from tests.oracle import as_tuples, assert_same, spark_rows
@@ -140,7 +142,7 @@ def test_embedder_transport_errors(spark):
 
 def test_model_backend_matches_offline(spark, sf001):
     from ragtables.plans import qa
-    model = {r.doc_id: r for r in qa.qa_embed_model(spark, sf001).collect()}
+    model = {r.doc_id: r for r in qa.qa_embed_model(spark, sf001, lambda: HashedEmbedder(DIM)).collect()}
     for r in qa.qa_embed_hashed(spark, sf001).collect():
         assert model[r.doc_id].embed_status == "ok"
         assert np.allclose(model[r.doc_id].embedding, r.embedding, atol=1e-6)

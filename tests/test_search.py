@@ -88,7 +88,7 @@ def test_subset_export_roundtrip(spark, sf001):
     from ragtables import session
     base = session.run_path(spark, "subset_test")
     rows = search.topic_subset_export(spark, sf001, k=50, base_dir=base, run="r1")
-    man = search.read_manifest(spark, base + "/r1").collect()
+    man = search.read_manifest(spark, base + "/r1", spark.read.parquet(f"{sf001}/topics.parquet")).collect()
     per_topic = {}
     for r in rows.collect():
         per_topic.setdefault(r.query_id, []).append(r)
@@ -138,7 +138,7 @@ def test_overlap_buckets_do_not_change_result(spark):
     hits = spark.createDataFrame(rows, "query_id bigint, collection string, id string, "
                                        "rank int, distance double")
     plain = topic_overlap(hits, chunk=10_000)
-    bucketed = topic_overlap(hits, chunk=1, max_buckets=7)
+    bucketed = topic_overlap(hits, chunk=1)
     cols = plain.columns
     a, b = as_tuples(spark_rows(plain), cols), as_tuples(spark_rows(bucketed), cols)
     assert a == b
