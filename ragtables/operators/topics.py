@@ -62,11 +62,11 @@ def result_keys(hits: DataFrame) -> DataFrame:
 
 
 def subset_rows(hits: DataFrame, topics: DataFrame) -> DataFrame:
-    """Ranked subset rows of every topic: slug, result key and the restored QA record."""
+    """Ranked subset rows of every topic: slug, id, distance, result key and the restored QA record."""
     keyed = result_keys(hits)
     slug = topics.select("query_id", query_slug("query_text").alias("query_slug"))
     return (keyed.join(slug, "query_id")
-            .select("query_id", "query_slug", "rank", "result_key", *restore_record("metadata")))
+            .select("query_id", "query_slug", "rank", "id", "distance", "result_key", *restore_record("metadata")))
 
 
 def subset_union(hits: DataFrame) -> DataFrame:

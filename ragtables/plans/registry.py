@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ragtables.plans import addlog, articles, metadata, qa, search, vector_index
+from ragtables.plans import addlog, articles, metadata, qa, search, stored, vector_index
 from ragtables.streaming import addlog_stream, article_stream, qa_stream, topic_stream
 
 JOBS = {
@@ -58,7 +58,12 @@ JOBS = {
     "ivf_centroids": vector_index.ivf_centroids,
     "ann_join": vector_index.ann_join,
     "ann_recall_check": vector_index.ann_recall_check,
+    # stored collections and the embedding service
+    "stored_collection_search": stored.stored_collection_search,
+    "topic_text_subset_export": stored.topic_text_subset_export,
+    "collection_model_migration": stored.collection_model_migration,
     # articles
+    "article_index_build": articles.article_index_build,
     "article_ids": articles.article_ids,
     "article_categories": articles.article_categories,
     "article_titles": articles.article_titles,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ("collections", "index_adds", "qa_files", "article_xml", "topics")
+TABLES = ("collections", "index_adds", "qa_files", "article_xml", "topics", "embed_replies")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -29,3 +29,7 @@ def article_xml(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "topics")
+
+
+def embed_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "embed_replies")
