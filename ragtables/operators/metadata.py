@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ragtables.functions.qa import META_KEY_NAMES, decode_list, is_json_list, meta, restore_record
 from ragtables.functions.text import strip
+from ragtables.session import scratch_path
 
 LIST_KEYS = ("labels", "meshes", "contexts")
 
@@ -43,8 +44,18 @@ def mesh_terms(state: DataFrame) -> DataFrame:
              .select("collection", "id", F.explode(F.array_distinct(
                  F.filter(F.transform("meshes", strip), lambda t: t != ""))).alias("term")))
     counts = terms.groupBy("collection", "term").agg(F.count(F.lit(1)).alias("n_records"))
-    w = Window.partitionBy("collection").orderBy(F.col("n_records").desc(), F.col("term"))
-    return counts.withColumn("rank", F.dense_rank().over(w).cast("int"))
+    # A busy collection's terms are ranked in many tasks: ranges in rank order are stored, then numbered on
+    # from the sizes of those before them.
+    path = scratch_path(state.sparkSession, "mesh_terms")
+    (counts.repartitionByRange("collection", F.desc("n_records"), "term").withColumn("part", F.spark_partition_id())
+     .write.parquet(path))
+    ranges = state.sparkSession.read.parquet(path)
+    before = Window.partitionBy("collection").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (ranges.groupBy("collection", "part").agg(F.count("*").alias("n"))
+              .select("collection", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start")))
+    within = Window.partitionBy("collection", "part").orderBy(F.desc("n_records"), "term")
+    return (ranges.withColumn("n", F.row_number().over(within)).join(starts, ["collection", "part"])
+            .select("collection", "term", "n_records", (F.col("start") + F.col("n")).cast("int").alias("rank")))
 
 
 def decisions(state: DataFrame) -> DataFrame:

@@ -48,8 +48,23 @@ def test_partial_probe_only_misses(spark, sf001):
                  for r in search.knn_join(spark, sf001, k=3000).collect()}
     for key, dist in approx.items():
         assert abs(exact_all[key] - dist) < 1e-12
-    recall = vector_index.ann_recall_check(spark, sf001, k=20, n_cells=6, n_probe=2).collect()
-    assert all(0.0 <= r.recall <= 1.0 for r in recall)
+
+
+def test_joins_share_a_stored_index(spark, sf001, monkeypatch):
+    index = vector_index.build_index(spark, sf001, n_cells=6)
+    monkeypatch.setattr(vector_index.ivf, "train_cells", None)  # no join trains again
+    exact = {}
+    for r in search.knn_join(spark, sf001, k=20).collect():
+        exact.setdefault(r.query_id, set()).add(r.id)
+    for probes, least in ((2, 0.3), (6, 1.0)):
+        found = {}
+        for r in vector_index.ann_join(spark, sf001, k=20, n_probe=probes, index=index).collect():
+            found.setdefault(r.query_id, set()).add(r.id)
+        rows = vector_index.ann_recall_check(spark, sf001, k=20, n_probe=probes, index=index).collect()
+        assert {r.query_id: r.recall for r in rows} == {q: len(ids & found.get(q, set())) / len(ids) for q, ids in exact.items()}
+        recall = sum(r.recall for r in rows) / len(rows)
+        print("recall", probes, recall)
+        assert recall >= least
 
 
 def test_append_window_matches_sql_and_is_idempotent(spark, sf001):
