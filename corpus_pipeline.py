@@ -7,7 +7,7 @@ step's result before the next one reads it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ragtables.llm import languages, phrase_index, shards, simhash, source_mix
@@ -18,6 +18,11 @@ from ragtables.sources.tables import read_table
 LEAST_LANGUAGE = 0.35
 
 
+def document_key() -> Column:
+    """Tells documents apart where doc_ids are null or repeat: a 64-bit hash of doc_id and text."""
+    return F.xxhash64("doc_id", "text")
+
+
 def in_a_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without text or letters, and those in no one language.
 
@@ -31,21 +36,24 @@ def in_a_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each near-duplicate group, once if its row repeats.
 
-    Documents without a doc_id stay.
+    Null is the smallest doc_id. Different texts under one doc_id are documents of their own.
     """
-    groups = saved(simhash.near_duplicates(docs, shingle=3, radius=2), "near_duplicates")
-    kept = docs.join(groups.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
-    repeated = groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    key = F.struct("doc_id", F.xxhash64("text").alias("text"))
+    groups = saved(simhash.near_duplicates(docs.select(key.alias("doc_id"), "text"), shingle=3, radius=2), "near_duplicates")
+    copies = groups.where("doc_id <> component_id").select("doc_id").distinct().toDF("copy")
+    kept = docs.join(copies, key == copies["copy"], "left_anti")
+    repeated = groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id").toDF("copy")
     if repeated.isEmpty():
         return kept
-    return (kept.join(repeated, "doc_id", "left_anti").select(docs.columns)
-            .union(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)))
+    return (kept.join(repeated, key == repeated["copy"], "left_anti")
+            .union(kept.join(repeated, key == repeated["copy"], "left_semi").dropDuplicates(["doc_id", "text"])))
 
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that share ten consecutive words with a benchmark item, or a whole shorter item."""
-    found = phrase_index.contamination(docs, read_table(spark, data_dir, "benchmark"))
-    return docs.join(found.where("contaminated").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    found = phrase_index.contamination(docs.select(document_key().alias("doc_id"), "text"), read_table(spark, data_dir, "benchmark"))
+    leaks = found.where("contaminated").select("doc_id").distinct().toDF("leak")
+    return docs.join(leaks, document_key() == leaks["leak"], "left_anti")
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -53,8 +61,9 @@ def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
     So documents of scarce sources can repeat, up to three times, and some of plentiful sources drop out.
     """
-    times = source_mix.repeats(docs)
-    return docs.join(times, "doc_id").withColumn("_time", F.explode(F.sequence(F.lit(1), "times"))).select(docs.columns)
+    times = source_mix.repeats(docs.select(document_key().alias("doc_id"), "text", "source")).toDF("key", "times")
+    rows = docs.select(document_key().alias("key"), F.struct("*").alias("doc")).join(times, "key")
+    return rows.select("doc", F.explode(F.sequence(F.lit(1), "times"))).select("doc.*")
 
 
 def in_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -98,11 +98,12 @@ def learn(docs: DataFrame, each: int = TEXTS_EACH) -> Model:
     Rows without a language or text are left out, and texts over ``TEXT_CHARS`` are not sampled. Lines of
     different texts are chained, so that the model sees words where the language changes.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}") & (F.length("text") <= TEXT_CHARS))
-    chosen = usable.select("doc_id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= each)
-    sample = (usable.select("doc_id", "lang", "text").join(F.broadcast(chosen.select("doc_id", "lang")), ["doc_id", "lang"])
-              .select("lang", "text").toPandas().drop_duplicates().sort_values(["lang", "text"]))
+    usable = (docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}") & (F.length("text") <= TEXT_CHARS))
+              .select("lang", "text", F.xxhash64("doc_id", "text").alias("key")))
+    order = Window.partitionBy("lang").orderBy("key")
+    chosen = usable.select("key", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= each)
+    sample = (usable.join(F.broadcast(chosen.select("key", "lang").distinct()), ["key", "lang"])
+              .select("lang", "text").distinct().toPandas().sort_values(["lang", "text"]))
     languages = sorted(sample["lang"].unique())
     pieces = [(languages.index(lang), found) for lang, text in sample.itertuples(index=False)
               for line in text.lower().split("\n") if (found := LETTERS.findall(line))]

@@ -86,7 +86,7 @@ def learn(docs: DataFrame, labels: DataFrame, most: int = SAMPLE_TEXTS) -> Model
     """
     chosen = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(most)
     sample = (docs.where(F.length("text") <= TEXT_CHARS).select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-              .select("quality", "text").toPandas().sort_values(["quality", "text"]))
+              .select("quality", "text").orderBy(F.xxhash64("text"), "quality").limit(most).toPandas().sort_values(["quality", "text"]))
     lines, words, lengths, kinds = [], [], [], []
     for quality, text in sample.itertuples(index=False):
         found, counts = content_lines(text.encode("utf-8", "surrogatepass"))

@@ -245,9 +245,10 @@ def spans(text: Column, weights: np.ndarray) -> Column:
 
 def learn(docs: DataFrame, most: int = SAMPLE_TEXTS) -> np.ndarray:
     """Fit the span model to at most ``most`` texts of ``docs`` (doc_id, text) that have a digit or @, chosen by hash."""
-    usable = docs.where((F.length("text") <= TEXT_CHARS) & F.col("text").rlike("[0-9@]")).select("doc_id", "text")
-    chosen = usable.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).distinct()
-    return fit(sorted(row["text"] for row in usable.join(F.broadcast(chosen), "doc_id").select("text").distinct().toLocalIterator()))
+    usable = (docs.where((F.length("text") <= TEXT_CHARS) & F.col("text").rlike("[0-9@]"))
+              .select("text", F.xxhash64("doc_id", "text").alias("key")))
+    chosen = usable.select("key").orderBy("key").limit(most).distinct()
+    return fit(sorted(row["text"] for row in usable.join(F.broadcast(chosen), "key").select("text").distinct().toLocalIterator()))
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
