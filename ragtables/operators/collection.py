@@ -33,7 +33,7 @@ def catalogue(collections: DataFrame) -> DataFrame:
     return checked_broadcast(collections.select("collection", "embedding_model", "dim"))
 
 
-def first_adds(adds: DataFrame) -> DataFrame:
+def earliest_adds(adds: DataFrame) -> DataFrame:
     """One row per (collection, id): the add with the least (sent_at, batch_id, attempt).
 
     A row_number() = 1 window that Catalyst turns into a WindowGroupLimit on both sides of
@@ -42,9 +42,13 @@ def first_adds(adds: DataFrame) -> DataFrame:
     ``min_by`` aggregation reduces map-side in the same way and measured the same.)
     """
     w = Window.partitionBy("collection", "id").orderBy(*[F.col(c) for c in ORDER_KEY])
-    return (adds.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-            .select("collection", "id", "document", "embedding", "metadata",
-                    F.col("sent_at").alias("added_at")))
+    return adds.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+
+
+def first_adds(adds: DataFrame) -> DataFrame:
+    """The records that collections keep: the content of each id's earliest add."""
+    return earliest_adds(adds).select("collection", "id", "document", "embedding", "metadata",
+                                      F.col("sent_at").alias("added_at"))
 
 
 def collection_state(adds: DataFrame, collections: DataFrame) -> DataFrame:
@@ -55,9 +59,13 @@ def collection_state(adds: DataFrame, collections: DataFrame) -> DataFrame:
     """
     cat = catalogue(collections)
     known = adds.join(cat.select("collection"), "collection", "left_semi")
-    state = first_adds(known).join(cat.select("collection", "dim"), "collection")
-    return state.select(
-        "collection", "id", "document", "embedding", "metadata", "added_at",
+    return state_rows(earliest_adds(known), cat)
+
+
+def state_rows(first: DataFrame, cat: DataFrame) -> DataFrame:
+    """State rows of the collections in ``cat``, from each id's earliest add."""
+    return first.join(cat.select("collection", "dim"), "collection").select(
+        "collection", "id", "document", "embedding", "metadata", F.col("sent_at").alias("added_at"),
         (F.size("embedding") == F.col("dim")).alias("searchable"))
 
 

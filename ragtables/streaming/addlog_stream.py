@@ -6,50 +6,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ragtables.operators.collection import ORDER_KEY, catalogue, read_state, write_state
+from ragtables.operators.collection import catalogue, earliest_adds, state_rows
 from ragtables.sources import tables
-from ragtables.streaming.common import EpochTable, job_paths, run_available, stream_table
+from ragtables.streaming.common import BucketTable, job_paths, run_available, stream_table
 
-_KEY = T.StructType([T.StructField("sent_at", T.TimestampType()),
-                     T.StructField("batch_id", T.LongType()),
-                     T.StructField("attempt", T.IntegerType())])
-_WIN = T.StructType([T.StructField("document", T.StringType()),
-                     T.StructField("embedding", T.ArrayType(T.FloatType())),
-                     T.StructField("metadata", T.MapType(T.StringType(), T.StringType())),
-                     T.StructField("added_at", T.TimestampType()),
-                     T.StructField("dim", T.IntegerType())])
-STATE_CHANGES = T.StructType([T.StructField("collection", T.StringType()),
-                              T.StructField("id", T.StringType()),
-                              T.StructField("k", _KEY), T.StructField("w", _WIN)])
+KEYS = ("collection", "id")
+FIRST_ADDS = T.StructType([
+    T.StructField("collection", T.StringType()),
+    T.StructField("id", T.StringType()),
+    T.StructField("document", T.StringType()),
+    T.StructField("embedding", T.ArrayType(T.FloatType())),
+    T.StructField("metadata", T.MapType(T.StringType(), T.StringType())),
+    T.StructField("sent_at", T.TimestampType()),
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("attempt", T.IntegerType())])
 
 
 def run_state_stream(spark: SparkSession, adds: DataFrame, collections: DataFrame,
                      checkpoint: str, out: str) -> DataFrame:
     """Maintain first-write-wins collection state from a stream of add-log rows.
 
-    A streaming aggregation keeps, per (collection, id), the add with the least
-    (sent_at, batch_id, attempt) seen so far in the state store, so a late row with an
-    earlier time still wins.  Each micro-batch's changed keys go to an epoch table; the
-    state table under ``out/state`` is rebuilt from the committed changes and returned.
+    The table under ``out/state`` holds, per (collection, id), the add with the least
+    (sent_at, batch_id, attempt) seen so far, so a late row with an earlier time still wins.
+    A micro-batch rewrites only the buckets that hold its ids.  Adds for unknown collections
+    are kept and appear once the collection is in the catalogue.
     """
-    cat = catalogue(collections).select("collection", F.col("dim").cast("int"))
-    known = adds.join(cat, "collection")
-    order = F.struct(*[F.col(c) for c in ORDER_KEY])
-    payload = F.struct("document", "embedding", "metadata",
-                       F.col("sent_at").alias("added_at"), "dim")
-    agg = known.groupBy("collection", "id").agg(F.min(order).alias("k"),
-                                                F.min_by(payload, order).alias("w"))
-    changes = EpochTable(spark, f"{out}/changes")
-    run_available(agg.writeStream.outputMode("update")
-                  .foreachBatch(lambda df, epoch: changes.commit(df, epoch))
+    first = BucketTable(spark, f"{out}/state", FIRST_ADDS, KEYS, earliest_adds)
+    run_available(adds.writeStream.foreachBatch(first.merge)
                   .option("checkpointLocation", checkpoint))
-    latest = (changes.read(STATE_CHANGES).groupBy("collection", "id")
-              .agg(F.min_by("w", "k").alias("w")))
-    state = latest.select("collection", "id", "w.document", "w.embedding", "w.metadata",
-                          "w.added_at", (F.size("w.embedding") == F.col("w.dim"))
-                          .alias("searchable"))
-    write_state(state, f"{out}/state")
-    return read_state(spark, f"{out}/state")
+    return state_rows(first.read(), catalogue(collections))
 
 
 def collection_state_stream(spark: SparkSession, data_dir: str,
@@ -66,29 +51,28 @@ TOTALS = T.StructType([T.StructField("collection", T.StringType()),
                        T.StructField("last", T.TimestampType())])
 
 
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*KEYS).agg(F.sum("n").alias("n"), F.sum("e").alias("e"), F.max("last").alias("last"))
+
+
 def run_running_totals(spark: SparkSession, adds: DataFrame, checkpoint: str,
                        out: str) -> DataFrame:
     """Running per-collection rows, distinct ids, empty vectors and latest send time.
 
-    The state store keeps running counts per (collection, id), spread by key, so the
-    distinct-id count needs no per-collection set; the per-collection totals are summed
-    from the latest committed counts of every key.
+    The table under ``out/counts`` keeps counts per (collection, id), so the distinct-id count
+    needs no per-collection set; the per-collection totals are summed from it.
     """
-    agg = (adds.groupBy("collection", "id")
-           .agg(F.count(F.lit(1)).alias("n"),
-                F.count_if(F.size("embedding") == 0).alias("e"),
-                F.max("sent_at").alias("last")))
-    changes = EpochTable(spark, f"{out}/changes")
-    run_available(agg.writeStream.outputMode("update")
-                  .foreachBatch(lambda df, epoch: changes.commit(df, epoch))
+    counts = BucketTable(spark, f"{out}/counts", TOTALS, KEYS, _summed)
+    rows = adds.select(*KEYS, F.lit(1).cast("bigint").alias("n"),
+                       F.coalesce((F.size("embedding") == 0).cast("bigint"), F.lit(0)).cast("bigint").alias("e"),
+                       F.col("sent_at").alias("last"))
+    run_available(rows.writeStream.foreachBatch(counts.merge)
                   .option("checkpointLocation", checkpoint))
-    latest = (changes.read(TOTALS).groupBy("collection", "id")
-              .agg(F.max_by(F.struct("n", "e", "last"), "epoch").alias("t")))
-    return (latest.groupBy("collection")
-            .agg(F.sum("t.n").cast("bigint").alias("n_rows"),
+    return (counts.read().groupBy("collection")
+            .agg(F.sum("n").cast("bigint").alias("n_rows"),
                  F.count(F.lit(1)).cast("bigint").alias("n_ids"),
-                 F.sum("t.e").cast("bigint").alias("n_empty"),
-                 F.max("t.last").alias("last_sent")))
+                 F.sum("e").cast("bigint").alias("n_empty"),
+                 F.max("last").alias("last_sent")))
 
 
 def adds_running_totals(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
