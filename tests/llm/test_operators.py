@@ -235,6 +235,24 @@ def test_shards_are_even_and_keep_equal_texts_together(docs, sample, count):
         assert (groups["nunique"][groups["count"] > 1] == 1).mean() > 0.9
 
 
+@pytest.mark.parametrize("copies, linked, count", [(3, 0.9, 40), (125, 1, 40), (2000, 0.8, 4)])
+def test_shards_gather_every_group_that_fits(spark, copies, linked, count):
+    rows = 10_000
+    text = F.when(F.col("id") < int(rows * linked) // copies * copies, F.floor(F.col("id") / copies)).otherwise(-F.col("id")).cast("string")
+    table = shards.sharded_documents(spark.range(rows).select(F.col("id").alias("doc_id"), text.alias("text")), count).toPandas()
+    assert set(table["shard"].value_counts()) == {rows // count}
+    groups = table.groupby("text_crc32")["shard"].agg(["count", "nunique"])
+    assert (groups["nunique"][groups["count"] == copies] == 1).all()
+
+
+def test_shard_plan_splits_only_what_fits_nowhere():
+    for even in (True, False):
+        plan = shards.planned([10, 10, 10], [(6, 4), (4, 1), (2, 1)], even)
+        assert sum(n for (members, _), n in plan.items() if members == 6) == 3
+        assert sum(max(members, 1) * n for (members, _), n in plan.items()) == 30
+        assert sum(n for (members, _), n in plan.items() if not members) == 6
+
+
 def patterns(text):
     def digits(found):
         return re.sub(r"\D", "", found)
