@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ragtables.llm import chain
-from ragtables.llm.tables import text_blocks
+from ragtables.llm.tables import excerpt, text_blocks
 
 #: The sample to learn from: texts for each language, and characters of a text at most.
 TEXTS_EACH, TEXT_CHARS = 100, 20_000
@@ -95,15 +95,15 @@ class Model:
 def learn(docs: DataFrame, each: int = TEXTS_EACH) -> Model:
     """Fit a model to ``docs`` (doc_id, text, lang), from a bounded sample of ``each`` texts a language.
 
-    Rows without a language or text are left out, and texts over ``TEXT_CHARS`` are not sampled. Lines of
+    Rows without a language or text are left out; of texts over ``TEXT_CHARS`` it reads an excerpt. Lines of
     different texts are chained, so that the model sees words where the language changes.
     """
-    usable = (docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}") & (F.length("text") <= TEXT_CHARS))
+    usable = (docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
               .select("lang", "text", F.xxhash64("doc_id", "text").alias("key")))
     order = Window.partitionBy("lang").orderBy("key")
     chosen = usable.select("key", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= each)
     sample = (usable.join(F.broadcast(chosen.select("key", "lang").distinct()), ["key", "lang"])
-              .select("lang", "text").distinct().toPandas().sort_values(["lang", "text"]))
+              .select("lang", excerpt(F.col("text"), TEXT_CHARS).alias("text")).distinct().toPandas().sort_values(["lang", "text"]))
     languages = sorted(sample["lang"].unique())
     pieces = [(languages.index(lang), found) for lang, text in sample.itertuples(index=False)
               for line in text.lower().split("\n") if (found := LETTERS.findall(line))]

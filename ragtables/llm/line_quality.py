@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ragtables.llm import chain
-from ragtables.llm.tables import text_blocks
+from ragtables.llm.tables import excerpt, text_blocks
 
 #: The sample to learn from: labelled documents, and characters of a text at most.
 SAMPLE_TEXTS, TEXT_CHARS = 1500, 20_000
@@ -81,12 +81,12 @@ def learn(docs: DataFrame, labels: DataFrame, most: int = SAMPLE_TEXTS) -> Model
     """Fit a model to ``docs`` (doc_id, text) with ``labels`` (doc_id, quality), 1 for good texts.
 
     Every line bears its document's label; the model finds what the lines of either kind share. It
-    learns from at most ``most`` labelled texts of up to ``TEXT_CHARS`` characters, chosen by hash. Without
-    both kinds of label, it takes every line for content.
+    learns from at most ``most`` labelled texts, chosen by hash, and from an excerpt of those over ``TEXT_CHARS``
+    characters. Without both kinds of label, it takes every line for content.
     """
     chosen = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(most)
-    sample = (docs.where(F.length("text") <= TEXT_CHARS).select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-              .select("quality", "text").orderBy(F.xxhash64("text"), "quality").limit(most).toPandas().sort_values(["quality", "text"]))
+    sample = (docs.where(F.col("text").isNotNull()).select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+              .select("quality", excerpt(F.col("text"), TEXT_CHARS).alias("text")).orderBy(F.xxhash64("text"), "quality").limit(most).toPandas().sort_values(["quality", "text"]))
     lines, words, lengths, kinds = [], [], [], []
     for quality, text in sample.itertuples(index=False):
         found, counts = content_lines(text.encode("utf-8", "surrogatepass"))

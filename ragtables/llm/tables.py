@@ -49,6 +49,20 @@ def running_sum(rows: DataFrame, group: Sequence[str], bucket: Column, order: Se
             .drop("_bucket", "_value", "_offset"))
 
 
+def excerpt(text: Column, most: int, pieces: int = 10) -> Column:
+    """A text of at most ``most`` characters as it is; of a longer one, pieces from all over it on lines of their own.
+
+    Pieces hold whole lines, or whole words where the lines are longer than a piece.
+    """
+    def piece(i: Column) -> Column:
+        found = F.substring(text, (F.floor(F.length(text) * i / pieces) + 1).cast("int"), F.lit(most // pieces - 1))
+        lines, words = (F.regexp_extract(found, rf"(?s){edge}(.*){edge}", 1) for edge in (r"\n", r"\s"))
+        return F.when(lines.rlike(r"\S"), lines).when(words.rlike(r"\S"), words).otherwise(found)
+
+    parts = F.transform(F.sequence(F.lit(0), F.lit(pieces - 1)), piece)
+    return F.when(F.length(text) <= most, text).otherwise(F.array_join(parts, "\n"))
+
+
 def text_blocks(texts: Sequence[str | None], most: int) -> Iterator[slice]:
     """Cut a batch into runs of whole texts of at most ``most`` characters, or one longer text."""
     start = total = 0

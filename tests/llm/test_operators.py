@@ -314,6 +314,20 @@ def test_languages(spark, docs, sf001):
     assert told.select(F.avg((F.col("lang_pred") == F.col("lang")).cast("int"))).first()[0] > 0.97
 
 
+def test_models_learn_from_long_texts(spark):
+    # Made-up books, all too long to be learned from whole.
+    books = [(1, "the cat sat on the mat and it was there " * 1000, "en", 1), (2, "der Hund und die Katze sind nicht hier " * 1000, "de", 1),
+             (3, "## BUY || NOW $$ 100% ##\n" * 2000, None, 0), (4, "A plain sentence of quite common words stands here.\n" * 1000, None, 1)]
+    docs = spark.createDataFrame(books, "doc_id long, text string, lang string, quality int")
+    told = languages.learn(docs).predict(["the mat was there", "die Katze und der Hund"])
+    assert [lang for lang, _ in told] == ["en", "de"]
+    model = line_quality.learn(docs.select("doc_id", "text"), docs.where("doc_id > 2").select("doc_id", "quality"))
+    lines, counts = line_quality.content_lines(b"## BUY || NOW $$ 100% ##\nA plain sentence of quite common words stands here.")
+    assert [model.content([line], np.array([n]), np.array([1])).tolist() for line, n in zip(lines, counts)] == [[False], [True]]
+    cut = [r[0] for r in docs.select(tables.excerpt(F.col("text"), 20_000)).collect()]
+    assert all(10_000 < len(text) <= 20_000 for text in cut) and {*cut[3].split("\n")} == {books[3][1].split("\n")[0]}
+
+
 def test_empty_tables(spark, docs):
     none, items = docs.limit(0), spark.createDataFrame([], "item_id long, text string")
     labels, pages = spark.createDataFrame([], "doc_id long, quality int"), spark.createDataFrame([], "page_id long, url string")
