@@ -52,7 +52,7 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines of every document that an earlier document has, give or take one edit."""
+    """Lines of every document that an earlier document has, give or take a character or, in long lines, a word."""
     return line_dedup.repeated_lines(read_table(spark, data_dir, "documents"))
 
 

@@ -3,11 +3,13 @@
 Two lines within e edits share at least one of the e + 1 segments that the shorter one is cut into, at
 nearly the same place. An index holds the segments of every distinct line by length and place; each line
 probes it with its own substrings, and the pairs found are verified with a banded bit-parallel edit distance.
+Long lines are also compared word by word in the same way, so that a changed word is one edit.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import zlib
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -22,6 +24,10 @@ from ragtables.llm.tables import saved
 
 #: Shorter lines count as repeated only if they are equal.
 LEAST_CHARS = 20
+#: Lines of fewer words are not compared word by word.
+LEAST_WORDS = 10
+#: Keeps keys of words apart from those of characters.
+WORDS = 1 << 62
 KEYS = "key long, line long, chars long, indexed boolean"
 
 
@@ -53,6 +59,14 @@ def characters(line: str) -> int:
     return int(np.packbits(odd.astype(np.uint8), bitorder="little").view("<i8")[0])
 
 
+def word_classes(words: list[str]) -> int:
+    """A bit for each class of words that occurs an odd number of times, as in :func:`characters`."""
+    odd = 0
+    for word in words:
+        odd ^= 1 << (zlib.crc32(word.encode("utf-8", "surrogatepass")) & 63)
+    return odd - (odd >> 63 << 64)
+
+
 def line_keys(lines: DataFrame, edits: int) -> DataFrame:
     """Index entries and probes of distinct ``lines`` (line, text)."""
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,15 +75,23 @@ def line_keys(lines: DataFrame, edits: int) -> DataFrame:
             for part in range(0, len(batch), 2000):
                 keys, ids, classes, indexed = [], [], [], []
                 for line, text in zip(*(batch[name].slice(part, 2000).to_pylist() for name in ("line", "text"))):
-                    n = len(text)
-                    if n not in shapes:
-                        shapes[n] = ([(n, i, a, b, True) for i, (a, b) in enumerate(segments(n, edits))]
-                                     + [(*probe, False) for probe in probes(n, edits)])
-                    shape = shapes[n]
+                    words = text.split(" ")
+                    for n in (len(text), len(words)):
+                        if n not in shapes:
+                            shapes[n] = ([(n, i, a, b, True) for i, (a, b) in enumerate(segments(n, edits))]
+                                         + [(*probe, False) for probe in probes(n, edits)])
+                    shape = shapes[len(text)]
                     keys += [xxhash.xxh64_intdigest(text[a:b].encode("utf-8", "surrogatepass"), size * 64 + i) for size, i, a, b, _ in shape]
                     ids += [line] * len(shape)
                     classes += [characters(text)] * len(shape)
                     indexed += [x[-1] for x in shape]
+                    if edits and len(words) >= LEAST_WORDS:
+                        shape = shapes[len(words)]
+                        keys += [xxhash.xxh64_intdigest(" ".join(words[a:b]).encode("utf-8", "surrogatepass"), WORDS + size * 64 + i)
+                                 for size, i, a, b, _ in shape]
+                        ids += [line] * len(shape)
+                        classes += [word_classes(words)] * len(shape)
+                        indexed += [x[-1] for x in shape]
                 yield pa.RecordBatch.from_arrays([pa.array(np.array(keys, np.uint64).view(np.int64)), pa.array(ids, pa.int64()),
                                                   pa.array(classes, pa.int64()), pa.array(indexed, pa.bool_())],
                                                  names=["key", "line", "chars", "indexed"])
@@ -77,13 +99,14 @@ def line_keys(lines: DataFrame, edits: int) -> DataFrame:
     return lines.select("line", "text").mapInArrow(keyed, KEYS)
 
 
-def within(left: list[str], right: list[str], edits: int) -> np.ndarray:
-    """Which pairs of non-empty lines are at most ``edits`` insertions, deletions or changes apart.
+def within(left: Sequence[str | np.ndarray], right: Sequence[str | np.ndarray], edits: int) -> np.ndarray:
+    """Which pairs of non-empty lines, or arrays of word numbers, are at most ``edits`` insertions, deletions or changes apart.
 
     Bit k of word e says whether, after some characters of the left line, the right line can have consumed
     k - ``edits`` more of them at the cost of e edits. All pairs take a step together.
     """
-    a, b = (np.frombuffer("".join(x).encode("utf-32-le", "surrogatepass"), np.uint32) for x in (left, right))
+    a, b = (np.frombuffer("".join(x).encode("utf-32-le", "surrogatepass"), np.uint32) if isinstance(x[0], str) else np.concatenate(x)
+            for x in (left, right))
     sizes, others = np.array([len(x) for x in left]), np.array([len(x) for x in right])
     begin = np.cumsum(others) - others
     order = np.argsort(-sizes, kind="stable")
@@ -113,8 +136,22 @@ def within(left: list[str], right: list[str], edits: int) -> np.ndarray:
     return out
 
 
+def alike(left: list[str], right: list[str], edits: int) -> np.ndarray:
+    """Which pairs of non-empty lines are at most ``edits`` characters apart, or as many words if both have ``LEAST_WORDS``."""
+    near = within(left, right, edits)
+    words = [(i, left[i].split(" "), right[i].split(" ")) for i in np.flatnonzero(~near)]
+    words = [x for x in words if min(len(x[1]), len(x[2])) >= LEAST_WORDS]
+    if words:
+        rows, *sides = zip(*words)
+        lines = [line for side in sides for line in side]
+        codes, _ = pd.factorize(np.array([word for line in lines for word in line], object))
+        numbers = np.split(codes, np.cumsum([len(line) for line in lines])[:-1])
+        near[list(rows)] = within(numbers[:len(rows)], numbers[len(rows):], edits)
+    return near
+
+
 def similar_lines(lines: DataFrame, edits: int) -> DataFrame:
-    """Pairs (a, b) of distinct ``lines`` (line, text) at most ``edits`` apart; ``text`` must not be empty."""
+    """Pairs (a, b) of distinct ``lines`` (line, text) that are :func:`alike`; ``text`` must not be empty."""
     keys = saved(line_keys(lines, edits), "line_keys")
     index = keys.where("indexed").select("key", F.col("line").alias("b"), F.col("chars").alias("b_chars"))
     found = keys.where("not indexed").join(index, "key").where(
@@ -127,7 +164,7 @@ def similar_lines(lines: DataFrame, edits: int) -> DataFrame:
         for batch in batches:
             for part in np.array_split(np.arange(len(batch)), -(-len(batch) // 2000)):
                 rows = batch.iloc[part]
-                yield rows.loc[within(rows["left"].tolist(), rows["right"].tolist(), edits), ["a", "b"]]
+                yield rows.loc[alike(rows["left"].tolist(), rows["right"].tolist(), edits), ["a", "b"]]
 
     return (pairs.join(texts.select(F.col("line").alias("a"), F.col("text").alias("left")), "a")
             .join(texts.select(F.col("line").alias("b"), F.col("text").alias("right")), "b")
@@ -139,7 +176,7 @@ def repeated_lines(docs: DataFrame, edits: int = 1) -> DataFrame:
 
     Columns: doc_id, n_lines (lines with a word), n_repeated and repeated (places of the repeated lines among
     all lines of the text, from 0). Lines are repeated if they are equal or, from ``LEAST_CHARS`` characters on,
-    linked by lines at most ``edits`` apart. The first of them, by doc_id and place, stays. Lines are known by a
+    linked by lines at most ``edits`` characters apart, or as many words in lines of ``LEAST_WORDS`` or more. The first of them, by doc_id and place, stays. Lines are known by a
     64-bit hash. Null texts have no lines. Other columns are not read.
     """
     split = F.split(F.coalesce("text", F.lit("")), "\n", -1)

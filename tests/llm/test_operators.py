@@ -197,6 +197,14 @@ def test_repeated_lines(spark, docs, sample):
         assert sum(r["n_repeated"] for r in rows) == len(lines) - len(set(lines))
 
 
+def test_a_changed_word_in_a_long_line_is_one_edit(spark):
+    text = "The committee will meet again on the 12 of {} to decide about the new {}"
+    lines = [text.format("March", "bridge"), text.format("September", "bridge"), text.format("March", "old bridge"),
+             text.format("June", "university"), "Only a few words stand here", "Only a few letters stand here"]
+    table = spark.createDataFrame([*enumerate(lines)], "doc_id long, text string")
+    assert [r["n_repeated"] for r in line_dedup.repeated_lines(table).orderBy("doc_id").collect()] == [0, 1, 1, 0, 0, 0]
+
+
 def distance(a, b):
     row = [*range(len(b) + 1)]
     for i, x in enumerate(a, 1):
