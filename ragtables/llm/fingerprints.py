@@ -42,7 +42,7 @@ def _uniform(bits: str, start: int, size: int) -> str:
 
 
 def score(word: str, log_weight: str, sample: int) -> Column:
-    """The score of a word's weight for one sample, as a logarithm.
+    """The score of a word's weight for one sample.
 
     With r and c from Gamma(2, 1) and b from Uniform(0, 1), the weight w is cut to y = exp(r (t - b)) for
     t = floor(ln w / r + b); the score is c / (y exp(r)). One SQL text for each sample is far quicker to plan than
@@ -53,7 +53,7 @@ def score(word: str, log_weight: str, sample: int) -> Column:
     r = f"(-ln({_uniform(first, 0, 21)} * {_uniform(first, 21, 21)}))"
     c = f"(-ln({_uniform(second, 0, 32)} * {_uniform(second, 32, 32)}))"
     b = f"({_uniform(first, 42, 22)})"
-    return F.expr(f"ln({c}) - {r} * (floor({log_weight} / {r} + {b}) + 1D - {b})")
+    return F.expr(f"{c} * exp(-{r} * (floor({log_weight} / {r} + {b}) + 1D - {b}))")
 
 
 def fingerprints(docs: DataFrame, keys: Sequence[str] = ("doc_id",), text: str = "text", samples: int = SAMPLES) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ragtables.llm import (languages, line_dedup, line_quality, personal_data, phrase_index, shards, simhash,
+from ragtables.llm import (collocations, languages, line_dedup, line_quality, personal_data, phrase_index, shards, simhash,
                            source_mix, token_counts, url_filter)
 from ragtables.sources.tables import read_table
 
@@ -74,3 +74,8 @@ def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, told from its text."""
     return languages.with_languages(read_table(spark, data_dir, "documents"))
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 best collocations of each language, of two to five words that stand together a hundred times or more."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"))
