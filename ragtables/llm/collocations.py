@@ -26,7 +26,7 @@ from ragtables.llm.tables import running_sum, saved, spread
 from ragtables.session import raise_window_group_limit
 
 #: Bytes of text that are counted at once.
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 8_000_000
 #: Words of text for each slice of the filters: more text has more slices, not larger ones.
 SLICE_WORDS = 4_000_000
 #: Words that split a text into pieces, once each stands between spaces.
@@ -37,6 +37,16 @@ PARTS = "slice int, block long, filter binary"
 COUNTED = "slice int, place long, code long, first long, last long, n long"
 
 
+def compressed(numbers: np.ndarray) -> bytes:
+    """An array of whole numbers as bytes: those of a whole block stay small in Spark's rows."""
+    data = numbers.astype(NUMBERS).tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def expanded(data: bytes) -> np.ndarray:
+    return np.frombuffer(pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd"), NUMBERS)
+
+
 class Permutation:
     """An invertible permutation of the numbers below 2 ** ``bits``, for at most 64 bits."""
 
@@ -111,7 +121,7 @@ def text_codes(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     real = ~pc.is_in(words, pa.array(["", "\n"], words.type)).to_numpy(zero_copy_only=False)
     places = np.where(real, np.cumsum(real) - 1, -1)
     empty = pc.index(words, pa.scalar("", words.type)).as_py()
-    return words.filter(pa.array(real)), places[codes[codes != empty]].astype("<i4")
+    return words.filter(pa.array(real)), places[codes[codes != empty]]
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,7 +136,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if len(words):
                     counts = np.bincount(codes[codes >= 0], minlength=len(words))
                     yield pa.RecordBatch.from_pylist([{"block": number, "lang": lang, "total": int(counts.sum()), "words": words.to_pylist(),
-                                                       "counts": counts, "codes": codes.tobytes()}], schema=_arrow(BLOCKS))
+                                                       "counts": counts, "codes": compressed(codes)}], schema=_arrow(BLOCKS))
                     number += 1
 
 
@@ -136,21 +146,25 @@ def _arrow(schema: str) -> pa.Schema:
     return pa.schema([(name, kinds[kind]) for name, kind in (field.split() for field in schema.split(", "))])
 
 
-def _looked_up(column: str, dtype: str):
-    """Turn the codes of a block's ``column`` into the numbers that the pairs (code, id) in ``known`` give; others become -1."""
+def renumbered(blocks: DataFrame, codes) -> DataFrame:
+    """The blocks (block, words, grams) with new numbers in ``grams``, from rows (block, known, others).
+
+    ``codes`` makes one code for each place from the arrays in the other columns; ``known`` has pairs (code, id). Codes without
+    a pair become -1. The first numbers of a block are those of its words.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(len(batch)):
-                codes = np.frombuffer(batch[column][i].as_py(), dtype)
-                pairs = batch["known"][i].values.flatten()
-                known, ids = (side.to_numpy() for side in pairs)
+            for row in range(len(batch)):
+                arrays = [expanded(column[row].as_py()) for column in batch.columns[2:]]
+                found = codes(*arrays)
+                known, ids = (side.to_numpy() for side in batch["known"][row].values.flatten())
                 order = np.argsort(known)
-                at = order[np.minimum(np.searchsorted(known, codes, sorter=order), len(known) - 1)]
-                found = np.where(known[at] == codes, ids[at], -1).astype(NUMBERS)
-                words = batch["words"][i].as_py() if column == "grams" else found.tobytes()
-                yield pa.RecordBatch.from_arrays([batch["block"].slice(i, 1), pa.array([words], pa.binary()), pa.array([found.tobytes()], pa.binary())],
+                at = order[np.minimum(np.searchsorted(known, found, sorter=order), len(known) - 1)]
+                new = compressed(np.where(known[at] == found, ids[at], -1))
+                words = batch["words"][row].as_py() if len(arrays) > 1 else new
+                yield pa.RecordBatch.from_arrays([batch["block"].slice(row, 1), pa.array([words], pa.binary()), pa.array([new], pa.binary())],
                                                  names=["block", "words", "grams"])
-    return run
+    return blocks.mapInArrow(run, "block long, words binary, grams binary")
 
 
 def counted(blocks: DataFrame, length: int, sizes: tuple[int, int], slices: int, least: int) -> tuple[DataFrame, DataFrame]:
@@ -163,9 +177,8 @@ def counted(blocks: DataFrame, length: int, sizes: tuple[int, int], slices: int,
     bits = max(max(1, sizes[0].bit_length()) + word_bits, slice_bits + 1)
     low, shift = bits - slice_bits, np.uint64(word_bits)
 
-    def codes(words: bytes, grams: bytes) -> np.ndarray:
+    def codes(words: np.ndarray, grams: np.ndarray) -> np.ndarray:
         """The permuted number of the phrase at each place of a block, or -1."""
-        words, grams = np.frombuffer(words, NUMBERS), np.frombuffer(grams, NUMBERS)
         out = np.full(len(words), -1, NUMBERS)
         first, last = grams[:len(words) - length + 1], words[length - 1:]
         at = np.flatnonzero((first >= 0) & (last >= 0) & (grams[1:len(words) - length + 2] >= 0))
@@ -175,8 +188,9 @@ def counted(blocks: DataFrame, length: int, sizes: tuple[int, int], slices: int,
 
     def filled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, words, grams in zip(*(batch[name].to_pylist() for name in ("block", "words", "grams"))):
-                found = codes(words, grams)
+            for row in range(len(batch)):
+                block, *arrays = (batch[name][row].as_py() for name in ("block", "words", "grams"))
+                found = codes(*map(expanded, arrays))
                 keys, counts = np.unique(found[found != -1].view(np.uint64), return_counts=True)
                 cuts = np.searchsorted(keys, np.arange(slices + 1, dtype=np.uint64) << np.uint64(low)) if slices > 1 else [0, len(keys)]
                 rows = [(i, block, packed_filter(keys[a:b] & np.uint64((1 << low) - 1), counts[a:b], low))
@@ -226,15 +240,7 @@ def counted(blocks: DataFrame, length: int, sizes: tuple[int, int], slices: int,
     by_slice = phrases.groupBy("slice").agg(F.collect_list(F.struct("code", "id")).alias("frequent"))
     known = parts.join(by_slice, "slice").mapInArrow(own, "block long, code long, id long").groupBy("block").agg(F.collect_list(F.struct("code", "id")).alias("known"))
 
-    def recoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [codes(*pair).tobytes() for pair in zip(batch["words"].to_pylist(), batch["grams"].to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch["block"], batch["words"], pa.array(rows, pa.binary()), batch["known"]], names=["block", "words", "grams", "known"])
-
-    pairs = "array<struct<code:long,id:long>>"
-    longer = (blocks.join(known, "block").select("block", "words", "grams", "known")
-              .mapInArrow(recoded, f"block long, words binary, grams binary, known {pairs}")
-              .mapInArrow(_looked_up("grams", "<i8"), "block long, words binary, grams binary"))
+    longer = renumbered(blocks.join(known, "block").select("block", "known", "words", "grams"), codes)
     return phrases.select("id", "first", "last", "n"), longer
 
 
@@ -252,9 +258,8 @@ def frequent_phrases(docs: DataFrame, longest: int = 5, least: int = 100) -> tup
              .agg(F.sum("counts").alias("n")).where(F.col("n") >= least))
     words = saved(running_sum(saved(words, "frequent_words"), [], spread(F.col("phrase"), rows // least), [F.col("phrase"), F.col("lang")], F.lit(1), "id"), "word_ids")
     known = (blocks.select("block", "lang", F.posexplode("words").alias("code", "phrase")).join(words, ["lang", "phrase"])
-             .groupBy("block").agg(F.collect_list(F.struct(F.col("code").cast("int").alias("code"), "id")).alias("known")))
-    coded = saved(blocks.select("block", "codes", F.lit(None).cast("binary").alias("words")).join(known, "block")
-                  .mapInArrow(_looked_up("codes", "<i4"), "block long, words binary, grams binary"), "coded_blocks")
+             .groupBy("block").agg(F.collect_list(F.struct(F.col("code").cast("long").alias("code"), "id")).alias("known")))
+    coded = saved(renumbered(blocks.join(known, "block").select("block", "known", "codes"), lambda codes: codes), "coded_blocks")
     slices = 1 << (rows // SLICE_WORDS).bit_length()
     found = [words.select("id", "lang", "phrase", "n")]
     sizes = [words.count()]
