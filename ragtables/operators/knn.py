@@ -1,12 +1,16 @@
 """Exact k-nearest-neighbour join over vector tables, without materialising all pairs.
 
 Within each partition key (a collection, or a collection's cell for the approximate
-join), records are hashed into blocks of about ``record_block`` rows and queries into
-blocks of about ``query_block`` rows.  Each record row is replicated once per query block
-of its key and each query row once per record block, so every (query block, record
-block) pair meets in exactly one ``cogroup`` group, however skewed the keys are.  A group
-scores its queries against its records in NumPy and emits at most k candidates per query;
-a windowed top-k (kept per partition by WindowGroupLimit) merges the blocks.
+join), records are hashed into blocks of about ``record_block`` rows.  Every record goes to
+one block, so its vector is shuffled once however many queries there are; only queries are
+copied, once per record block of their key.  Blocks stream through their task: first a
+block's records, which are held, then its queries, batch by batch.  Each batch is scored in
+NumPy and gives at most k candidates per query; a windowed top-k (kept per partition by
+WindowGroupLimit) merges the blocks.
+
+Records are held in the order of their norms.  Those whose norms are the most promising
+bound the k-th distance, and records whose norms rule out a smaller one are not
+scored.
 
 Scores are exact: a matrix product ranks the block, every record within a safe margin of
 the k-th score is rescored as a sequential sum in double over the dimensions, and ties are
@@ -19,25 +23,21 @@ broken by record id.  Supported metrics:
 
 from __future__ import annotations
 
-from typing import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ragtables.operators.joins import checked_broadcast
 from ragtables.operators.collection import vector_norm
 from ragtables.session import raise_window_group_limit
 
 METRICS = ("l2sq", "cosine", "ip")
-# Block sizes.  Every query emits up to k candidates per record block, so large record
-# blocks keep the candidate volume (queries x record blocks x k) small; a group returns
-# about query_block x k rows at once, which bounds the query block.  Records are shuffled
-# once per query block of their key, queries once per record block.
+# Every query emits up to k candidates per record block, so large record blocks keep the
+# candidate volume (queries x record blocks x k) small.  A task holds one block.
 RECORD_BLOCK = 100_000
-QUERY_BLOCK = 512
 _QUERY_CHUNK = 128
 
 
@@ -64,52 +64,101 @@ def _exact(metric: str, q: np.ndarray, r: np.ndarray) -> np.ndarray:
     return 1.0 - dot / (np.sqrt(qq) * np.sqrt(rr))
 
 
-def _score_block(metric: str, k: int, qid: str, rid: str, vec: str):
-    def score(recs: pd.DataFrame, qs: pd.DataFrame) -> pd.DataFrame:
-        empty = pd.DataFrame({qid: pd.Series([], dtype="int64"), rid: pd.Series([], dtype=object),
-                              "distance": pd.Series([], dtype="float64")})
-        if recs.empty or qs.empty:
-            return empty
-        R = np.array(recs[vec].tolist(), dtype=np.float64)
-        ids = recs[rid].to_numpy(dtype=object).astype(str)
-        Q = np.array(qs[vec].tolist(), dtype=np.float64)
-        qids = qs[qid].to_numpy()
-        kk = min(k, R.shape[0])
-        r_sq = np.einsum("ij,ij->i", R, R)
-        r_norm = np.sqrt(r_sq)
-        if metric == "cosine":
-            Rn = R / r_norm[:, None]
-        out_q, out_r, out_d = [], [], []
-        for s in range(0, Q.shape[0], _QUERY_CHUNK):
-            Qc = Q[s:s + _QUERY_CHUNK]
-            q_sq = np.einsum("ij,ij->i", Qc, Qc)
-            if metric == "l2sq":
-                A = q_sq[:, None] + r_sq[None, :] - 2.0 * (Qc @ R.T)
-                margin = 1e-9 * (q_sq[:, None] + r_sq.max() + 1.0)
-            elif metric == "ip":
-                A = 1.0 - Qc @ R.T
-                margin = 1e-9 * (np.sqrt(q_sq)[:, None] * r_norm.max() + 1.0)
-            else:
-                A = 1.0 - (Qc / np.sqrt(q_sq)[:, None]) @ Rn.T
-                margin = np.full((Qc.shape[0], 1), 1e-9)
-            kth = np.partition(A, kk - 1, axis=1)[:, kk - 1:kk]
-            for i in range(Qc.shape[0]):
-                cand = np.nonzero(A[i] <= kth[i, 0] + 2.0 * margin[i, 0])[0]
-                exact = _exact(metric, Qc[i], R[cand])
-                order = np.lexsort((ids[cand], exact))[:kk]
-                out_q.append(np.full(order.shape[0], qids[s + i]))
-                out_r.append(ids[cand][order])
-                out_d.append(exact[order])
-        return pd.DataFrame({qid: np.concatenate(out_q).astype("int64"),
-                             rid: np.concatenate(out_r).astype(object),
-                             "distance": np.concatenate(out_d)})
-    return score
+def _vectors(column: pa.Array) -> np.ndarray:
+    """The vectors of an Arrow list column, all of one length, as rows of a matrix."""
+    return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
+
+
+class RecordBlock:
+    """The records of one block, by norm, and the search among them."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, metric: str, k: int):
+        norms = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
+        order = np.argsort(norms, kind="stable")
+        self.ids, self.vectors, self.norms = ids[order], vectors[order], norms[order]
+        self.metric, self.k = metric, min(k, len(ids))
+
+    def scores(self, queries: np.ndarray, rows: slice) -> np.ndarray:
+        """Approximate distances of all ``queries`` to the records at ``rows``."""
+        dots = queries @ self.vectors[rows].T
+        norms = np.sqrt(np.einsum("ij,ij->i", queries, queries))[:, None]
+        if self.metric == "ip":
+            return 1.0 - dots
+        if self.metric == "cosine":
+            return 1.0 - dots / (norms * self.norms[None, rows])
+        return norms ** 2 + self.norms[None, rows] ** 2 - 2.0 * dots
+
+    def in_reach(self, queries: np.ndarray) -> slice:
+        """The records that can be among the k nearest of any of ``queries``, judged by their norms."""
+        n = len(self.ids)
+        tried = 2 * self.k + 64
+        if tried >= n or self.metric == "cosine":
+            return slice(0, n)
+        norms = np.sqrt(np.einsum("ij,ij->i", queries, queries))
+        start = n - tried if self.metric == "ip" else int(np.clip(np.searchsorted(self.norms, np.median(norms)) - tried // 2, 0, n - tried))
+        worst = np.partition(self.scores(queries, slice(start, start + tried)), self.k - 1, axis=1)[:, self.k - 1]
+        if self.metric == "ip":  # a dot product is at most the product of the norms
+            least = np.where(norms > 0, (1.0 - worst) / np.maximum(norms, 1e-300), 0.0).min()
+            return slice(int(np.searchsorted(self.norms, least - 1e-6 * abs(least) - 1e-6)), n)
+        # a distance is at least the difference of the norms
+        reach = np.sqrt(np.maximum(worst, 0.0)) * (1 + 1e-6) + 1e-6 * (norms + self.norms[-1])
+        return slice(int(np.searchsorted(self.norms, (norms - reach).min())), int(np.searchsorted(self.norms, (norms + reach).max(), "right")))
+
+    def nearest(self, qids: np.ndarray, queries: np.ndarray) -> Iterator[tuple]:
+        """(query ids, record ids, distances) of the k nearest records of each query."""
+        order = np.argsort(np.einsum("ij,ij->i", queries, queries), kind="stable")
+        for s in range(0, len(order), _QUERY_CHUNK):
+            chunk = order[s:s + _QUERY_CHUNK]
+            rows = self.in_reach(queries[chunk])
+            found = self.scores(queries[chunk], rows)
+            ids, vectors, top = self.ids[rows], self.vectors[rows], self.norms[rows].max()
+            kth = np.partition(found, self.k - 1, axis=1)[:, self.k - 1]
+            norms = np.sqrt(np.einsum("ij,ij->i", queries[chunk], queries[chunk]))
+            margin = 1e-9 * {"l2sq": norms ** 2 + top ** 2 + 1.0, "ip": norms * top + 1.0, "cosine": np.ones(len(chunk))}[self.metric]
+            for i, row in enumerate(chunk):
+                near = np.flatnonzero(found[i] <= kth[i] + 2.0 * margin[i])
+                exact = _exact(self.metric, queries[row], vectors[near])
+                best = np.lexsort((ids[near], exact))[:self.k]
+                yield np.full(len(best), qids[row]), ids[near][best], exact[best]
+
+
+def _scored(metric: str, k: int):
+    """Score sorted rows (_group, _query, id, qid, vec): the records of each group, then its queries."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, held, block = None, [], None
+        for batch in batches:
+            marks = [batch[name].to_numpy(zero_copy_only=False) for name in ("_group", "_query")]
+            cuts = np.flatnonzero(np.logical_or(*(mark[1:] != mark[:-1] for mark in marks))) + 1
+            for start, end in zip([0, *cuts], [*cuts, len(batch)]):
+                part = batch.slice(start, end - start)
+                if marks[0][start] != group:
+                    group, held, block = marks[0][start], [], None
+                if not marks[1][start]:
+                    held.append((part["id"].to_numpy(zero_copy_only=False).astype(str), _vectors(part["vec"])))
+                elif held or block:
+                    if block is None:
+                        block, held = RecordBlock(*map(np.concatenate, zip(*held)), metric, k), []
+                    out, rows = [], 0
+                    for hits in block.nearest(part["qid"].to_numpy(), _vectors(part["vec"])):
+                        out.append(hits)
+                        rows += len(hits[0])
+                        if rows >= RECORD_BLOCK:
+                            yield _hits(out)
+                            out, rows = [], 0
+                    if out:
+                        yield _hits(out)
+    return run
+
+
+def _hits(found: list[tuple]) -> pa.RecordBatch:
+    qids, ids, distances = map(np.concatenate, zip(*found))
+    return pa.RecordBatch.from_arrays([pa.array(qids, pa.int64()), pa.array(ids.astype(object), pa.string()), pa.array(distances)],
+                                      names=["qid", "id", "distance"])
 
 
 def knn_join(queries: DataFrame, records: DataFrame, k: int, metric: str = "l2sq",
              keys: Sequence[str] = ("collection",), qid: str = "query_id", rid: str = "id",
-             vec: str = "embedding", record_block: int = RECORD_BLOCK,
-             query_block: int = QUERY_BLOCK) -> DataFrame:
+             vec: str = "embedding", record_block: int = RECORD_BLOCK) -> DataFrame:
     """The k nearest records of every query within the same ``keys``.
 
     ``queries`` has (keys..., qid, vec) and ``records`` (keys..., rid, vec); vectors of
@@ -127,27 +176,22 @@ def knn_join(queries: DataFrame, records: DataFrame, k: int, metric: str = "l2sq
     if metric == "cosine":
         rq = rq.where(vector_norm(vec) > 0)
         qq = qq.where(vector_norm(vec) > 0)
-    sizes = (rq.groupBy(*keys).agg(F.count(F.lit(1)).alias("_nr"))
-             .join(qq.groupBy(*keys).agg(F.count(F.lit(1)).alias("_nq")), keys)
-             .select(*keys,
-                     F.ceil(F.col("_nr") / record_block).cast("int").alias("_rb"),
-                     F.ceil(F.col("_nq") / query_block).cast("int").alias("_tb")))
+    blocks = (rq.groupBy(*keys).agg(F.count(F.lit(1)).alias("_nr"))
+              .select(*keys, F.ceil(F.col("_nr") / record_block).cast("int").alias("_blocks")))
     # One row per key: broadcast, so that no vector is shuffled by its key alone.
-    sizes = checked_broadcast(sizes)
-    blocks = ["_tblock", "_rblock"]
-    rside = (rq.join(sizes, keys)
-             .withColumn("_rblock", F.pmod(F.xxhash64(rid), F.col("_rb")).cast("int"))
-             .withColumn("_tblock", F.explode(F.sequence(F.lit(0), F.col("_tb") - 1)))
-             .select(*keys, *blocks, rid, vec))
-    qside = (qq.join(sizes, keys)
-             .withColumn("_tblock", F.pmod(F.xxhash64(qid), F.col("_tb")).cast("int"))
-             .withColumn("_rblock", F.explode(F.sequence(F.lit(0), F.col("_rb") - 1)))
-             .select(*keys, *blocks, qid, vec))
-    schema = T.StructType([T.StructField(qid, T.LongType()), T.StructField(rid, T.StringType()),
-                           T.StructField("distance", T.DoubleType())])
-    cands = (rside.groupBy(*keys, *blocks)
-             .cogroup(qside.groupBy(*keys, *blocks))
-             .applyInPandas(_score_block(metric, k, qid, rid, vec), schema))
+    blocks = checked_broadcast(blocks)
+    group = F.to_json(F.struct(*keys, "_block")).alias("_group")
+    rside = (rq.join(blocks, keys)
+             .withColumn("_block", F.pmod(F.xxhash64(rid), F.col("_blocks")).cast("int"))
+             .select(group, F.lit(False).alias("_query"), F.col(rid).alias("id"),
+                     F.lit(None).cast("bigint").alias("qid"), F.col(vec).alias("vec")))
+    qside = (qq.join(blocks, keys)
+             .withColumn("_block", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+             .select(group, F.lit(True).alias("_query"), F.lit(None).cast("string").alias("id"),
+                     F.col(qid).alias("qid"), F.col(vec).alias("vec")))
+    cands = (rside.unionByName(qside).repartition("_group").sortWithinPartitions("_group", "_query")
+             .mapInArrow(_scored(metric, k), "qid long, id string, distance double")
+             .select(F.col("qid").alias(qid), F.col("id").alias(rid), "distance"))
     raise_window_group_limit(spark, k)
     w = Window.partitionBy(qid).orderBy(F.col("distance"), F.col(rid))
     return (cands.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)

@@ -39,7 +39,7 @@ def test_blocks_do_not_change_result(spark, sf001):
     state = collection_state(adds, cols).where("searchable")
     q = usable_topics(tables.topics(spark, sf001), cols)
     one = knn_join(q, state, 11).collect()
-    many = knn_join(q, state, 11, record_block=3, query_block=1).collect()
+    many = knn_join(q, state, 11, record_block=3).collect()
     key = lambda r: (r.query_id, r.rank)
     assert sorted(one, key=key) == sorted(many, key=key)
 
@@ -168,3 +168,32 @@ def test_nearest_to_one_vector(spark):
     assert [(r.id, r.distance) for r in rows] == [("a", 1.0), ("b", 1.0), ("c", 4.0)]
     cos = nearest(recs, [1.0, 0.0], k=2, metric="cosine").orderBy("rank").collect()
     assert [r.id for r in cos] == ["a", "c"]
+
+
+@pytest.mark.parametrize("metric", ["l2sq", "ip", "cosine"])
+def test_norms_rule_out_only_distant_records(spark, metric):
+    import numpy as np
+    from ragtables.operators.knn import RecordBlock, knn_join
+    pick = np.random.default_rng(4)
+    scaled = [pick.normal(size=(n, 6)) * pick.lognormal(0, 2, size=(n, 1)) for n in (400, 30)]
+    records, queries = ([("c", i, row.tolist()) for i, row in enumerate(side)] for side in scaled)
+    found = knn_join(spark.createDataFrame(queries, "collection string, query_id long, embedding array<double>"),
+                     spark.createDataFrame(records, "collection string, id long, embedding array<double>"), 5, metric, record_block=90).collect()
+    R, Q = scaled
+    norms = [np.linalg.norm(side, axis=1) for side in scaled]
+    due = {"l2sq": ((Q[:, None] - R[None]) ** 2).sum(axis=2), "ip": 1 - Q @ R.T, "cosine": 1 - Q @ R.T / np.outer(norms[1], norms[0])}[metric]
+    assert {(r.query_id, r["rank"]): r.id for r in found} == {(q, i + 1): str(r) for q in range(30) for i, r in enumerate(np.argsort(due[q])[:5])}
+    if metric != "cosine":
+        block = RecordBlock(np.arange(400), R, metric, 5)
+        assert min(len(R[block.in_reach(Q[i:i + 1])]) for i in range(30)) < 200
+
+
+def test_each_record_is_sent_once(spark):
+    """Two thousand queries don't multiply the records: only queries are copied, once for each block of records."""
+    from ragtables.operators.knn import knn_join
+    queries = spark.range(2000).selectExpr("'c' AS collection", "id AS query_id", "array(double(id), 1D) AS embedding")
+    records = spark.range(300).selectExpr("'c' AS collection", "id", "array(double(id), 0D) AS embedding")
+    hits = knn_join(queries, records, 1, record_block=100)
+    assert hits.where("id = least(query_id, 299)").count() == 2000
+    logical = hits._jdf.queryExecution().optimizedPlan().toString()
+    assert logical.count("Generate explode(sequence") == 1
