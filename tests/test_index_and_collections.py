@@ -67,6 +67,37 @@ def test_joins_share_a_stored_index(spark, sf001, monkeypatch):
         assert recall >= least
 
 
+def test_complete_join_misses_nothing(spark, sf001):
+    for k in (10, 3000):
+        found = vector_index.ann_join(spark, sf001, k=k, n_cells=6, n_probe=None)
+        exact = search.knn_join(spark, sf001, k=k)
+        assert as_tuples(spark_rows(found), exact.columns) == as_tuples(spark_rows(exact), exact.columns)
+
+
+def test_index_grows_without_training(spark, tmp_path, monkeypatch):
+    """Later vectors join the cells of the first ones, and a repeated growth adds nothing."""
+    pick = np.random.default_rng(1)
+    rows = [("c" if i % 3 else "d", str(i), pick.normal(size=4).tolist()) for i in range(400)] + [("new", "900", [1.0, 0.0, 0.0, 0.0])]
+    vectors = spark.createDataFrame(rows, "collection string, id string, embedding array<double>").cache()
+    path = str(tmp_path / "index")
+    ivf.build_index(vectors.where("int(id) < 200"), path, 5)
+    train, trained = ivf.train_cells, []
+    monkeypatch.setattr(ivf, "train_cells", lambda part, n: trained.extend(r["collection"] for r in part.collect()) or train(part, n))
+    for _ in range(2):
+        ivf.grow_index(vectors, path, 5)
+        assert ivf.stored_records(spark, path).count() == 401
+        assert trained == ["new"]  # the one collection without cells
+    queries = spark.createDataFrame([(c, i, pick.normal(size=4).tolist()) for i, c in enumerate("cdcdc")], "collection string, query_id long, embedding array<double>")
+    from ragtables.operators.knn import knn_join
+    assert sorted(ivf.complete_join(queries, path, 7).collect()) == sorted(knn_join(queries, vectors, 7).collect())
+
+
+def test_second_join_trains_nothing(spark, sf0001, monkeypatch):
+    first = sorted(vector_index.ann_join(spark, sf0001, k=5).collect())
+    monkeypatch.setattr(ivf, "train_cells", None)
+    assert sorted(vector_index.ann_join(spark, sf0001, k=5).collect()) == first
+
+
 def test_append_window_matches_sql_and_is_idempotent(spark, sf001):
     sql = addlog.STATE_CTE_SQL.replace("FROM index_adds a", "FROM (SELECT * FROM index_adds "
                                        "WHERE sent_at < TIMESTAMPTZ '2025-01-01 00:00:00+00') a")
