@@ -9,10 +9,11 @@ STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_strict(text: Column, value_type: str) -> Column:
-    """``text`` as a value of ``value_type`` (an array, map or struct), else null.
+    """``text`` as a value of ``value_type`` (an array or map), else null.
 
-    The parser stops after the first value. Inside a list with a null behind it, anything that
-    follows the value breaks the list or changes its length.
+    The parser stops after the first value. So the text is first read as an item of a list that ends with the text's own digest: whatever
+    follows the value breaks that list, or keeps the digest from being its second and last item.
     """
-    both = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{value_type}>", STRICT)
-    return F.when((F.size(both) == 2) & F.get(both, 1).isNull(), F.get(both, 0))
+    digest = F.md5(text.cast("binary"))
+    both = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')), "array<string>", STRICT)
+    return F.when((F.size(both) == 2) & (F.get(both, 1) == digest), F.from_json(text, value_type, STRICT))

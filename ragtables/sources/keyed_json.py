@@ -20,13 +20,27 @@ RAW_MAP = "map<string,string>"
 _NUMBER_FIELD = (r'("(?:' + "|".join(TEXT_FIELDS) + r')"\s*:\s*)'
                  r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=\s*[,}])")
 
+# The parser gives a string's content, so one that holds an object would look like a record. Strings that start
+# with a brace get these characters in front; they are taken out of the records again.
+_STRING_MARK = r"\u0001\u0002\u0001"
+_BRACED_STRING = r'(:\s*")(?=\{|\\u007[bB])'
+
 
 def parse_keyed(content) -> F.Column:
-    """The file as a map of doc_id to raw record text; null when it is not a JSON object."""
+    """The file as a map of doc_id to raw record text; null when it is not a JSON object.
+
+    Strings that start with a brace, also those inside records, have a mark in front: see :func:`record_text`.
+    """
     c = F.col(content) if isinstance(content, str) else content
+    c = F.regexp_replace(c, _BRACED_STRING, "$1" + _STRING_MARK.replace("\\", "\\\\"))
     return parse_strict(F.regexp_replace(c, _NUMBER_FIELD, '$1"$2"'), RAW_MAP)
 
 
+def record_text(raw) -> F.Column:
+    """The JSON text of a record as the file has it."""
+    return F.replace(raw, F.lit(_STRING_MARK), F.lit(""))
+
+
 def is_record(raw) -> F.Column:
     """True when a raw value is a JSON object, not a string that starts like one."""
     return raw.startswith("{") & parse_strict(raw, RAW_MAP).isNotNull()
@@ -60,7 +74,7 @@ def keyed_records(files: DataFrame, content: str = "content") -> DataFrame:
     kept = let(_sorted_entries(F.col("_m")), _last_of_runs)
     out = parsed.select(*[c for c in files.columns], F.explode(kept).alias("_e"))
     out = out.where(F.col("_e.raw").isNotNull() & is_record(F.col("_e.raw")))
-    return out.select(*files.columns, "_e.doc_id", "_e.pos", "_e.raw", "_e.duplicated")
+    return out.select(*files.columns, "_e.doc_id", "_e.pos", record_text(F.col("_e.raw")).alias("raw"), "_e.duplicated")
 
 
 def file_summary(files: DataFrame, content: str = "content") -> DataFrame:

@@ -27,6 +27,9 @@ GOOD = {
     "mark": ("﻿" + article("<p>a</p>"), "a"),
     "attribute": (article('<p id="x>y">a</p>'), "a"),
     "cdata": (article("<p>a <![CDATA[x < y]]> tail</p>"), "a x < y tail"),
+    "comment": (article("<p>a<!-- <![CDATA[ --> b</p>"), "a b"),
+    "entity": ('<!DOCTYPE article PUBLIC "-//x>y//EN" "absent.dtd" [<!ENTITY x "abc ]&y;"> <!-- ] > --> <!ENTITY y \'d>\'>]>' + article("<p>&x; <![CDATA[&x;]]></p>"), "abc ]d> &x;"),
+    "private": (article("<p>a\ue000b \ue0010 &#xE000;</p><p>c</p>"), "a\ue000b \ue0010 \ue000\n\nc"),
     "sub": (article("<p>a</p>").replace("</article>", "<sub-article><body><p>b</p></body></sub-article></article>"), "a"),
 }
 BAD = {"two": article() + article(), "text": article() + "x", "cut": article()[:-4], "other": "<r/>", "empty": ""}
@@ -42,7 +45,8 @@ def test_article_xml(spark):
 
 @pytest.mark.parametrize("content, is_object, records", [
     ('{"a": {}}', True, 1), (' {"a": null}\n', True, 0), ('{"a": {}} junk', False, 0), ('{"a": {}}{"b": {}}', False, 0),
-    ("{'a': {}}", False, 0), ('{"a": NaN}', False, 0), ('{"a": "{not a record"}', True, 0), ('{"a": {}}]', False, 0), ("[]", False, 0)])
+    ("{'a': {}}", False, 0), ('{"a": NaN}', False, 0), ('{"a": "{not a record"}', True, 0), ('{"a": {}},null] junk', False, 0),
+    (r'{"a": "{\"QUESTION\": \"q\"}", "b": "\u007b}", "c": {"QUESTION": "{x}"}}', True, 1), ('{"a": {}}]', False, 0), ("[]", False, 0)])
 def test_keyed_files(spark, content, is_object, records):
     files = spark.createDataFrame([("f", content)], "file_name string, content string")
     assert file_summary(files).first()["is_object"] == is_object
@@ -56,9 +60,9 @@ def test_numbers_keep_their_text(spark):
 
 
 def test_stored_lists(spark):
-    values = ['["a", " b"]', '["a"] ["b"]', "['a']", "[]"]
+    values = ['["a", " b"]', '["a"] ["b"]', "['a']", "[]", '["a"],null]']
     rows = spark.createDataFrame([(v,) for v in values], "v string").select(decode_list("v", "labels").alias("l")).collect()
-    assert [r["l"] for r in rows] == [["a", "b"], ['["a"] ["b"]'], ["['a']"], []]
+    assert [r["l"] for r in rows] == [["a", "b"], ['["a"] ["b"]'], ["['a']"], [], ['["a"],null]']]
 
 
 def test_topics_in_any_script_are_exported(spark, tmp_path):
