@@ -352,3 +352,8 @@ def test_running_sum_over_buckets(spark):
     rows = spark.range(1000).select((F.col("id") % 3).alias("g"), "id")
     out = tables.running_sum(rows, ["g"], F.floor(F.col("id") / 50), [F.col("id")], F.col("id"), "before").collect()
     assert all(r["before"] == sum(range(r["g"], r["id"], 3)) for r in out)
+
+
+def test_addresses_may_have_very_many_zeros():
+    text = "0" * 5000 + "1.0.00.256 " + "0" * 5000 + "1.1.1.1"
+    assert personal_data.pattern_spans(text) == [(1, 5011, len(text))]
