@@ -78,8 +78,9 @@ def line_keys(lines: DataFrame, edits: int) -> DataFrame:
                     words = text.split(" ")
                     for n in (len(text), len(words)):
                         if n not in shapes:
-                            shapes[n] = ([(n, i, a, b, True) for i, (a, b) in enumerate(segments(n, edits))]
-                                         + [(*probe, False) for probe in probes(n, edits)])
+                            index = [(n, i, a, b) for i, (a, b) in enumerate(segments(n, edits))]
+                            # A line's own segments serve as probes too.
+                            shapes[n] = [(*part, True) for part in index] + [(*probe, False) for probe in probes(n, edits) if probe not in index]
                     shape = shapes[len(text)]
                     keys += [xxhash.xxh64_intdigest(text[a:b].encode("utf-8", "surrogatepass"), size * 64 + i) for size, i, a, b, _ in shape]
                     ids += [line] * len(shape)
@@ -154,7 +155,7 @@ def similar_lines(lines: DataFrame, edits: int) -> DataFrame:
     """Pairs (a, b) of distinct ``lines`` (line, text) that are :func:`alike`; ``text`` must not be empty."""
     keys = saved(line_keys(lines, edits), "line_keys")
     index = keys.where("indexed").select("key", F.col("line").alias("b"), F.col("chars").alias("b_chars"))
-    found = keys.where("not indexed").join(index, "key").where(
+    found = keys.join(index, "key").where(
         (F.col("line") != F.col("b")) & (F.bit_count(F.col("chars").bitwiseXOR(F.col("b_chars"))) <= 2 * edits))
     pairs = saved(found.select(F.least("line", "b").alias("a"), F.greatest("line", "b").alias("b")).distinct(), "line_pairs")
     texts = lines.join(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct(), "line", "left_semi")
