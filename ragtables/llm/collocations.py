@@ -28,7 +28,7 @@ from ragtables.session import raise_window_group_limit
 #: Bytes of text that are counted at once.
 BLOCK_BYTES = 8_000_000
 #: Words of text for each slice of the filters: more text has more slices, not larger ones.
-SLICE_WORDS = 4_000_000
+SLICE_WORDS = 1_000_000
 #: Words that split a text into pieces, once each stands between spaces.
 BREAKS = r"[.,;:!?\x0A-\x0D]"
 NUMBERS = np.dtype("<i8")
@@ -228,17 +228,22 @@ def counted(blocks: DataFrame, length: int, sizes: tuple[int, int], slices: int,
     phrases = saved(found.join(starts, "slice").withColumn("id", F.col("start") + F.col("place")).drop("start", "place"), "phrases")
 
     def own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each block's phrases among the frequent ones of a slice."""
+        """Each block's phrases among the frequent ones of a slice, which come before the slice's filters."""
+        now, known, ids = None, None, None
         for batch in batches:
-            for i in range(len(batch)):
-                keys = unpacked_filter(batch["filter"][i].as_py(), low)[0] | np.uint64(batch["slice"][i].as_py() << low)
-                known, ids = (side.to_numpy() for side in batch["frequent"][i].values.flatten())
-                mine = np.isin(known, keys.view(np.int64))
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(mine.sum(), batch["block"][i].as_py()), pa.int64()), pa.array(known[mine]), pa.array(ids[mine])],
-                                                 names=["block", "code", "id"])
+            for row in range(len(batch)):
+                at, block, data = (batch[name][row].as_py() for name in ("slice", "block", "filter"))
+                if block is None:
+                    now, (known, ids) = at, (side.to_numpy().copy() for side in batch["frequent"][row].values.flatten())
+                elif at == now:
+                    keys = unpacked_filter(data, low)[0] | np.uint64(at << low)
+                    mine = np.isin(known, keys.view(np.int64))
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(mine.sum(), block), pa.int64()), pa.array(known[mine]), pa.array(ids[mine])],
+                                                     names=["block", "code", "id"])
 
     by_slice = phrases.groupBy("slice").agg(F.collect_list(F.struct("code", "id")).alias("frequent"))
-    known = parts.join(by_slice, "slice").mapInArrow(own, "block long, code long, id long").groupBy("block").agg(F.collect_list(F.struct("code", "id")).alias("known"))
+    sent = parts.unionByName(by_slice, allowMissingColumns=True).repartition("slice").sortWithinPartitions("slice", F.asc_nulls_first("block"))
+    known = sent.mapInArrow(own, "block long, code long, id long").groupBy("block").agg(F.collect_list(F.struct("code", "id")).alias("known"))
 
     longer = renumbered(blocks.join(known, "block").select("block", "known", "words", "grams"), codes)
     return phrases.select("id", "first", "last", "n"), longer
