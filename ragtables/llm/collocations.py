@@ -15,7 +15,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
@@ -34,7 +33,8 @@ BREAKS = r"[.,;:!?\x0A-\x0D]"
 NUMBERS = np.dtype("<i8")
 BLOCKS = "block long, lang string, total long, words array<string>, counts array<long>, codes binary"
 PARTS = "slice int, block long, filter binary"
-COUNTED = "slice int, place long, code long, first long, last long, n long"
+COUNTED = ("slice int, block long, codes array<long>, places array<long>, firsts array<long>, lasts array<long>, "
+           "counts array<long>")
 
 
 def compressed(numbers: np.ndarray) -> bytes:
@@ -128,11 +128,12 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     number = TaskContext.get().partitionId() << 32
     for batch in batches:
         langs, texts = batch["lang"], batch["text"].cast(pa.large_string())
-        ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)) // BLOCK_BYTES
-        for part in np.split(np.arange(len(batch)), np.flatnonzero(np.diff(ends)) + 1):
-            for lang in langs.take(part).unique().to_pylist():
-                mine = part[pc.equal(langs.take(part), lang).to_numpy(zero_copy_only=False)]
-                words, codes = text_codes(texts.take(mine))
+        sizes = pc.binary_length(texts).to_numpy(zero_copy_only=False)
+        for lang in langs.unique().to_pylist():
+            rows = np.flatnonzero(pc.equal(langs, lang).to_numpy(zero_copy_only=False))
+            ends = np.cumsum(sizes[rows]) // BLOCK_BYTES
+            for part in np.split(rows, np.flatnonzero(np.diff(ends)) + 1):
+                words, codes = text_codes(texts.take(part))
                 if len(words):
                     counts = np.bincount(codes[codes >= 0], minlength=len(words))
                     yield pa.RecordBatch.from_pylist([{"block": number, "lang": lang, "total": int(counts.sum()), "words": words.to_pylist(),
@@ -146,11 +147,12 @@ def _arrow(schema: str) -> pa.Schema:
     return pa.schema([(name, kinds[kind]) for name, kind in (field.split() for field in schema.split(", "))])
 
 
-def renumbered(blocks: DataFrame, codes) -> DataFrame:
+def renumbered(blocks: DataFrame, codes, length: int = 1) -> DataFrame:
     """The blocks (block, words, grams) with new numbers in ``grams``, from rows (block, known, others).
 
     ``codes`` makes one code for each place from the arrays in the other columns; ``known`` has pairs (code, id). Codes without
-    a pair become -1. The first numbers of a block are those of its words.
+    a pair become -1. The first numbers of a block are those of its words. Later, a word where no known phrase of ``length``
+    words ends becomes -1 too: no longer phrase can end there.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -160,9 +162,12 @@ def renumbered(blocks: DataFrame, codes) -> DataFrame:
                 known, ids = (side.to_numpy() for side in batch["known"][row].values.flatten())
                 order = np.argsort(known)
                 at = order[np.minimum(np.searchsorted(known, found, sorter=order), len(known) - 1)]
-                new = compressed(np.where(known[at] == found, ids[at], -1))
-                words = batch["words"][row].as_py() if len(arrays) > 1 else new
-                yield pa.RecordBatch.from_arrays([batch["block"].slice(row, 1), pa.array([words], pa.binary()), pa.array([new], pa.binary())],
+                grams = np.where(known[at] == found, ids[at], -1)
+                words = grams
+                if len(arrays) > 1:
+                    words = np.full(len(grams), -1, NUMBERS)
+                    words[length - 1:] = np.where(grams[:len(grams) - length + 1] >= 0, arrays[0][length - 1:], -1)
+                yield pa.RecordBatch.from_arrays([batch["block"].slice(row, 1), *(pa.array([compressed(x)], pa.binary()) for x in (words, grams))],
                                                  names=["block", "words", "grams"])
     return blocks.mapInArrow(run, "block long, words binary, grams binary")
 
@@ -198,55 +203,56 @@ def counted(blocks: DataFrame, length: int, sizes: tuple[int, int], slices: int,
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), _arrow(PARTS).types)], schema=_arrow(PARTS))
 
-    def summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def frequent(at, held):
-            keys, counts = merged(held)
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The frequent phrases of each slice in a row without block, then those that each of its blocks has."""
+        def frequent(at: int, sums: list, filters: list) -> Iterator[pa.RecordBatch]:
+            keys, counts = merged(sums)
             keys, counts = keys[counts >= least], counts[counts >= least]
+            if not len(keys):
+                return
             whole = keys | np.uint64(at << low)
             pairs = Permutation(bits).invert(whole)
-            return pd.DataFrame({"slice": at, "place": np.arange(len(keys)), "code": whole.view(np.int64), "first": (pairs >> shift).astype(np.int64),
-                                 "last": (pairs & np.uint64((1 << word_bits) - 1)).astype(np.int64), "n": counts})
-        held, now, size = [], None, 0
+            yield row(at, None, whole.view(np.int64), np.arange(len(keys)), pairs >> shift, pairs & np.uint64((1 << word_bits) - 1), counts)
+            for block, data in filters:
+                places = np.flatnonzero(np.isin(keys, unpacked_filter(data, low)[0], assume_unique=True))
+                if len(places):
+                    yield row(at, block, whole[places].view(np.int64), places)
+
+        def row(at: int, block: int | None, *arrays: np.ndarray) -> pa.RecordBatch:
+            lists = [pa.array([x.astype(NUMBERS)], pa.list_(pa.int64())) for x in arrays]
+            lists += [pa.nulls(1, pa.list_(pa.int64()))] * (5 - len(lists))
+            return pa.RecordBatch.from_arrays([pa.array([at], pa.int32()), pa.array([block], pa.int64()), *lists], schema=_arrow(COUNTED))
+
+        sums, filters, now, size = [], [], None, 0
         for batch in batches:
-            for at, data in zip(batch["slice"].tolist(), batch["filter"].tolist()):
-                if held and at != now:
-                    yield frequent(now, held)
-                    held, size = [], 0
+            for at, block, data in zip(*(batch[name].to_pylist() for name in ("slice", "block", "filter"))):
+                if sums and at != now:
+                    yield from frequent(now, sums, filters)
+                    sums, filters, size = [], [], 0
                 now = at
-                held.append(unpacked_filter(data, low))
-                size += len(held[-1][0])
-                if size > 2 * len(held[0][0]) + SLICE_WORDS:
-                    held = [merged(held)]
-                    size = len(held[0][0])
-        if held:
-            yield frequent(now, held)
-
-    parts = saved(blocks.mapInArrow(filled, PARTS), "phrase_filters")
-    found = saved(parts.select("slice", "filter").repartition("slice").sortWithinPartitions("slice").mapInPandas(summed, COUNTED), "phrase_counts")
+                filters.append((block, data))
+                sums.append(unpacked_filter(data, low))
+                size += len(sums[-1][0])
+                if size > 2 * len(sums[0][0]) + SLICE_WORDS:
+                    sums = [merged(sums)]
+                    size = len(sums[0][0])
+        if sums:
+            yield from frequent(now, sums, filters)
+
+    parts = blocks.mapInArrow(filled, PARTS).repartition("slice").sortWithinPartitions("slice")
+    found = saved(parts.mapInArrow(summed, COUNTED), "phrase_counts")
+    whole = found.where("block is null")
     before = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)  # one row for each slice
-    starts = found.groupBy("slice").agg(F.count("*").alias("rows")).select("slice", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("start"))
-    phrases = saved(found.join(starts, "slice").withColumn("id", F.col("start") + F.col("place")).drop("start", "place"), "phrases")
-
-    def own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each block's phrases among the frequent ones of a slice, which come before the slice's filters."""
-        now, known, ids = None, None, None
-        for batch in batches:
-            for row in range(len(batch)):
-                at, block, data = (batch[name][row].as_py() for name in ("slice", "block", "filter"))
-                if block is None:
-                    now, (known, ids) = at, (side.to_numpy().copy() for side in batch["frequent"][row].values.flatten())
-                elif at == now:
-                    keys = unpacked_filter(data, low)[0] | np.uint64(at << low)
-                    mine = np.isin(known, keys.view(np.int64))
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(mine.sum(), block), pa.int64()), pa.array(known[mine]), pa.array(ids[mine])],
-                                                     names=["block", "code", "id"])
-
-    by_slice = phrases.groupBy("slice").agg(F.collect_list(F.struct("code", "id")).alias("frequent"))
-    sent = parts.unionByName(by_slice, allowMissingColumns=True).repartition("slice").sortWithinPartitions("slice", F.asc_nulls_first("block"))
-    known = sent.mapInArrow(own, "block long, code long, id long").groupBy("block").agg(F.collect_list(F.struct("code", "id")).alias("known"))
-
-    longer = renumbered(blocks.join(known, "block").select("block", "known", "words", "grams"), codes)
-    return phrases.select("id", "first", "last", "n"), longer
+    starts = whole.select("slice", F.coalesce(F.sum(F.size("codes")).over(before), F.lit(0)).alias("start"))
+    phrases = (whole.select("slice", F.inline(F.arrays_zip("places", "firsts", "lasts", "counts"))).join(starts, "slice")
+               .select((F.col("start") + F.col("places")).alias("id"), F.col("firsts").alias("first"), F.col("lasts").alias("last"),
+                       F.col("counts").alias("n")))
+    ids = F.transform("places", lambda place: place + F.col("start")).alias("ids")
+    known = (found.where("block is not null").join(starts, "slice").select("block", "codes", ids)
+             .groupBy("block").agg(F.flatten(F.collect_list(F.arrays_zip("codes", "ids"))).alias("known")))
+
+    longer = renumbered(blocks.join(known, "block").select("block", "known", "words", "grams"), codes, length)
+    return phrases, longer
 
 
 def frequent_phrases(docs: DataFrame, longest: int = 5, least: int = 100) -> tuple[DataFrame, DataFrame]:
