@@ -19,7 +19,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Callable, Iterator, Optional, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -120,6 +120,13 @@ def _embed_partition(make_transport: Callable[[], Transport], batch_size: int, a
     return run
 
 
+def sent_text(text_col: str, role: str) -> tuple[Column, Column]:
+    """The text that a model is asked about, and whether it is asked: see :func:`embed_text`."""
+    if role == "document":
+        return strip(text_col), embeddable(F.col(text_col))
+    return F.col(text_col), F.col(text_col).isNotNull()
+
+
 def embed_text(df: DataFrame, text_col: str, id_col: str,
                make_transport: Callable[[], Transport], role: str = "document",
                batch_size: int = 50, attempts: int = 3, pause: float = 2.0) -> DataFrame:
@@ -130,12 +137,7 @@ def embed_text(df: DataFrame, text_col: str, id_col: str,
     task and must return a callable from a list of texts to a list of vectors (None for
     a missing vector); it may raise, which counts as a failed attempt for the request.
     """
-    if role == "document":
-        text = strip(text_col)
-        eligible = embeddable(F.col(text_col))
-    else:
-        text = F.col(text_col)
-        eligible = F.col(text_col).isNotNull()
+    text, eligible = sent_text(text_col, role)
     prepared = df.select(F.col(id_col).cast("string").alias("_id"),
                          F.coalesce(text, F.lit("")).alias("_text"),
                          eligible.alias("_eligible"))

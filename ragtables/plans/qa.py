@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,12 +16,15 @@ from ragtables.operators import embed as emb
 from ragtables.operators import qa as ops
 from ragtables.operators.collection import collection_state as build_state
 from ragtables.operators.store import CollectionStore
+from ragtables.operators.vector_table import VectorTable, embed_once
 from ragtables.plans.addlog import STATE_CTE_SQL
 from ragtables.sinks.json_sinks import keyed_object_sink, sized_json_sink
 from ragtables.sources import tables
 from ragtables.sources.keyed_json import file_summary
 
 OFFLINE_COLLECTION = "qa_offline"
+#: Records that one task of a keyed export writes.
+PART_RECORDS = 50_000
 EMBED_URL_CONF = "spark.ragtables.embed.url"
 EMBED_MODEL_CONF = "spark.ragtables.embed.model"
 
@@ -85,6 +89,20 @@ def qa_embed_model(spark: SparkSession, data_dir: str, make_transport=None) -> D
     return emb.embed_text(df, "rag_text", "doc_id", make_transport, role="document")
 
 
+def qa_embed_stored(spark: SparkSession, data_dir: str, make_transport=None, model: str | None = None,
+                    dim: int = DIM) -> DataFrame:
+    """Embed every conformed record, asking the model service only for texts it hasn't answered yet.
+
+    The answers of all runs are kept in the store's ``vectors`` table.
+    """
+    make_transport = make_transport or model_transport(spark)
+    model = model or spark.conf.get(EMBED_MODEL_CONF, MODEL_NAME)
+    path = session.scratch_path(spark, "qa_embed_stored")
+    ops.with_rag_text(ops.conform(tables.qa_files(spark, data_dir))).select("doc_id", "rag_text").write.parquet(path)
+    vectors = VectorTable(spark, session.store_path(spark, "vectors"), model, dim)
+    return embed_once(spark.read.parquet(path), "rag_text", "doc_id", make_transport, vectors)
+
+
 @dataclass
 class BuildResult:
     records: DataFrame
@@ -94,31 +112,33 @@ class BuildResult:
 
 
 def service_records(spark: SparkSession, files: DataFrame, make_transport, dim: int,
-                    work_path: str, **embed_options) -> DataFrame:
+                    work_path: str, vectors: VectorTable | None = None, **embed_options) -> DataFrame:
     """Built records whose vectors come from a model service instead of the hashed embedder.
 
     Conformed records are written once, embedded in batches with retry, and joined back
-    by doc_id.  A vector whose length is not ``dim`` counts as ``failed``.
+    by doc_id.  A vector whose length is not ``dim`` counts as ``failed``.  With the table
+    ``vectors``, only texts that it lacks are sent, and their vectors are added to it.
     """
     conformed_path = f"{work_path}/conformed"
     ops.with_rag_text(ops.conform(files)).write.mode("overwrite").parquet(conformed_path)
     conformed = spark.read.parquet(conformed_path)
-    vectors = emb.embed_text(conformed, "rag_text", "doc_id", make_transport, role="document",
-                             **embed_options)
+    embed = emb.embed_text if vectors is None else partial(embed_once, vectors=vectors)
+    embedded = embed(conformed, "rag_text", "doc_id", make_transport, role="document", **embed_options)
     wrong = (F.col("embed_status") == "ok") & (F.size("embedding") != dim)
-    vectors = vectors.select(
+    embedded = embedded.select(
         "doc_id",
         F.when(wrong, F.array().cast("array<float>")).otherwise(F.col("embedding"))
         .alias("embedding"),
         F.when(wrong, F.lit("failed")).otherwise(F.col("embed_status")).alias("embed_status"))
-    return (conformed.join(vectors, "doc_id")
+    return (conformed.join(embedded, "doc_id")
             .select(*ops.BUILT_COLUMNS, "collection", "source_file"))
 
 
 def run_index_build(spark: SparkSession, files: DataFrame, store: CollectionStore,
                     collection: str, copy_path: str, quarantine_path: str,
                     work_path: str, report_path: str | None = None, make_transport=None,
-                    model: str = MODEL_NAME, dim: int = DIM, **embed_options) -> BuildResult:
+                    model: str = MODEL_NAME, dim: int = DIM, vectors_path: str | None = None,
+                    **embed_options) -> BuildResult:
     """Index uploaded QA files into ``collection`` and keep an embedded JSON copy.
 
     Invalid files are quarantined; records are conformed (latest upload wins), given
@@ -129,18 +149,21 @@ def run_index_build(spark: SparkSession, files: DataFrame, store: CollectionStor
     too-short and failed records are written to ``report_path`` (default: the work
     folder's ``report``).  With ``make_transport`` the vectors come from that model
     service (see ``operators.embed.embed_text``) and the collection is tagged with
-    ``model`` and ``dim``.
+    ``model`` and ``dim``; with ``vectors_path`` it is only asked for texts whose vectors
+    that table lacks (see ``operators.vector_table``).  A collection of another model fails
+    before anything is embedded.
     """
+    store.ensure(collection, model, dim)
     summary = file_summary(files)
     (summary.where(~F.col("is_object")).select("file_name", F.lit("invalid_json").alias("reason"))
      .write.mode("overwrite").parquet(quarantine_path))
     if make_transport is None:
         built = ops.build_records(files)
     else:
-        built = service_records(spark, files, make_transport, dim, work_path, **embed_options)
+        vectors = None if vectors_path is None else VectorTable(spark, vectors_path, model, dim)
+        built = service_records(spark, files, make_transport, dim, work_path, vectors, **embed_options)
     built.write.mode("overwrite").parquet(f"{work_path}/records")
     records = spark.read.parquet(f"{work_path}/records")
-    store.ensure(collection, model, dim)
     added = store.append(ops.collection_rows(records, collection), f"{work_path}/added")
     sized_json_sink(records.select(*ops.BUILT_COLUMNS), copy_path, 1000)
     report_path = report_path or f"{work_path}/report"
@@ -203,31 +226,36 @@ def keyed_shard(shards: int) -> Column:
     return F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int")
 
 
-def keyed_export(records: DataFrame, path: str, shards: int = 1) -> None:
+def keyed_export(records: DataFrame, path: str, shards: int = 1, parts: int = 1) -> None:
     """Write ``ok`` records as ``shards`` JSON objects {doc_id: record} under ``path``.
 
     A record is placed in shard ``pmod(xxhash64(doc_id), shards)``; it repeats its
-    doc_id and holds the nine fields, retrieval text and vector.
+    doc_id and holds the nine fields, retrieval text and vector.  With several ``parts``,
+    so many tasks write, and the files of a shard, one after the other, are its object.
     """
     ok = records.where(F.col("embed_status") == "ok")
     value = F.to_json(F.struct("doc_id", *RECORD_FIELDS, "rag_text", "embedding"))
     keyed_object_sink(ok.select(keyed_shard(shards).alias("shard"), "doc_id", value.alias("record")),
-                      path, ["shard"], "doc_id", "record", ["doc_id"])
+                      path, ["shard"], "doc_id", "record", ["doc_id"], parts)
 
 
 def read_keyed_export(spark: SparkSession, path: str) -> DataFrame:
     """Read a keyed export back: one row per record key with the shard holding it."""
-    files = spark.read.schema("value string, shard int").text(path, wholetext=True)
-    return files.select(F.explode(F.map_keys(F.from_json("value", "map<string,string>")))
-                        .alias("doc_id"), "shard")
+    lines = spark.read.schema("value string, shard int").text(path).where("value <> '}'")
+    entry = F.concat(F.lit("{"), F.regexp_replace("value", r"^(\{|, )", ""), F.lit("}"))
+    return lines.select(F.explode(F.map_keys(F.from_json(entry, "map<string,string>"))).alias("doc_id"), "shard")
 
 
 def keyed_json_export(spark: SparkSession, data_dir: str, shards: int = 1) -> DataFrame:
-    """Export the kept records as keyed JSON objects in ``shards`` files; list where each landed."""
+    """Export the kept records as ``shards`` keyed JSON objects; list where each landed.
+
+    Every ``PART_RECORDS`` records add a task and a numbered part file (see ``keyed_export``).
+    """
     work = session.scratch_path(spark, "keyed_json")
     built_records(spark, data_dir).where(F.col("embed_status") == "ok").write.parquet(work)
     records = spark.read.parquet(work)
-    keyed_export(records, session.store_path(spark, "exports", "keyed_json"), shards)
+    keyed_export(records, session.store_path(spark, "exports", "keyed_json"), shards,
+                 max(1, -(-records.count() // PART_RECORDS)))
     return records.select("doc_id", keyed_shard(shards).alias("shard"))
 
 
@@ -364,6 +392,7 @@ built AS (
          CASE WHEN e.embeddable THEN 'ok' ELSE 'too_short' END AS embed_status
   FROM embeddable e LEFT JOIN vectors v ON v._id = e.doc_id)"""
 
+QA_EMBED_STORED_SQL = "WITH " + _BUILT_CTE + " SELECT doc_id, embedding, embed_status FROM built"
 QA_EMBED_HASHED_SQL = ("WITH " + _BUILT_CTE +
                        " SELECT doc_id, embedding FROM built WHERE embed_status = 'ok'")
 QA_INDEX_BUILD_SQL = "WITH " + _BUILT_CTE + " SELECT * FROM built"

@@ -34,6 +34,7 @@ JOBS = {
     "qa_rag_text": qa.qa_rag_text,
     "qa_embed_hashed": qa.qa_embed_hashed,
     "qa_embed_model": qa.qa_embed_model,
+    "qa_embed_stored": qa.qa_embed_stored,
     "qa_index_build": qa.qa_index_build,
     "embed_status_split": qa.embed_status_split,
     "ingest_report": qa.ingest_report,

@@ -236,3 +236,23 @@ def test_replace_with_no_rows_empties_only_that_collection(spark):
     store.replace("c1", rows)
     assert [r.id for r in store.read("c1").collect()] == ["a"]
     assert [r.id for r in store.read("c2").collect()] == ["b"]
+
+
+def test_append_reads_only_its_own_collections(spark, tmp_path):
+    from pyspark.sql import functions as F
+    from ragtables.operators.collection import STATE_SCHEMA
+    from ragtables.operators.store import CollectionStore
+    store = CollectionStore(spark, str(tmp_path / "store"))
+
+    def rows(collection, *ids):
+        df = spark.createDataFrame([(collection, i) for i in ids], "collection string, id string")
+        return df.select(*[F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                           for f in STATE_SCHEMA.fields])
+
+    store.append(rows("a", "1"), str(tmp_path / "first"))
+    damaged = tmp_path / "store/data/collection=b"
+    damaged.mkdir()
+    (damaged / "part-0.parquet").write_text("made-up damage: reading this file fails")
+    added = store.append(rows("a", "1", "2"), str(tmp_path / "second"))
+    assert [r["id"] for r in added.collect()] == ["2"]
+    assert sorted(r["id"] for r in store.read("a").collect()) == ["1", "2"]
