@@ -20,6 +20,8 @@ from ragtables.llm.tables import saved
 
 #: Words in a segment (a longer document has one of its own), and windows searched in one pass.
 SEGMENT_WORDS, PASS_WINDOWS = 400_000, 500_000
+#: Bytes of segments that are written or read at a time.
+GROUP_BYTES = 16 << 20
 #: Lower-cases A-Z and blanks the ASCII bytes that are neither letters nor digits.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 SEGMENT = ("doc_ids array<long>, doc_starts array<int>, n_words int, "
@@ -60,7 +62,7 @@ def build_index(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pylist([_segment(ids, starts, words)], schema)
 
     segments = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(indexed, SEGMENT)
-    return saved(segments.select(F.monotonically_increasing_id().alias("segment"), "*"), "phrase_index")
+    return saved(segments.select(F.monotonically_increasing_id().alias("segment"), "*"), "phrase_index", GROUP_BYTES)
 
 
 def windows(items: DataFrame, size: int) -> DataFrame:

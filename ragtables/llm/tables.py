@@ -13,15 +13,18 @@ from ragtables.session import scratch_path
 BUCKET_ROWS = 10_000
 
 
-def saved(rows: DataFrame, name: str) -> DataFrame:
+def saved(rows: DataFrame, name: str, group_bytes: int | None = None) -> DataFrame:
     """Write ``rows`` once under the session's shared checkpoint folder and read them back.
 
     This cuts the lineage: losing an executor later costs no recomputation, and every reader
-    sees the same rows.
+    sees the same rows. ``group_bytes`` is for rows of megabytes: writers and readers then hold
+    about so many bytes of them at a time, rather than a hundred rows or more.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, name)
-    rows.write.parquet(path)
+    # By default Parquet first looks at the size of a row group after a hundred rows.
+    options = {} if group_bytes is None else {"parquet.block.size": group_bytes, "parquet.page.size.row.check.min": 1}
+    rows.write.options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -357,3 +358,13 @@ def test_running_sum_over_buckets(spark):
 def test_addresses_may_have_very_many_zeros():
     text = "0" * 5000 + "1.0.00.256 " + "0" * 5000 + "1.1.1.1"
     assert personal_data.pattern_spans(text) == [(1, 5011, len(text))]
+
+
+def test_index_is_written_and_read_in_small_groups(spark):
+    """Segments take megabytes each; a task must not hold a hundred of them."""
+    docs = spark.range(0, 12, 1, 1).selectExpr("id AS doc_id", "concat_ws(' ', transform(sequence(1, 250000), x -> hex(x * (id + 9)))) AS text")
+    index = phrase_index.build_index(docs)
+    files = [pq.ParquetFile(name.removeprefix("file://")).metadata for name in index.inputFiles()]
+    groups = [file.row_group(i).total_byte_size for file in files for i in range(file.num_row_groups)]
+    assert index.count() == 12 and sum(groups) > 2 * phrase_index.GROUP_BYTES
+    assert max(groups) < 1.5 * phrase_index.GROUP_BYTES
