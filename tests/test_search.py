@@ -197,3 +197,59 @@ def test_each_record_is_sent_once(spark):
     assert hits.where("id = least(query_id, 299)").count() == 2000
     logical = hits._jdf.queryExecution().optimizedPlan().toString()
     assert logical.count("Generate explode(sequence") == 1
+
+
+def test_candidates_are_dealt_before_they_are_sorted(spark, sf0001):
+    """One task scores all queries of a block; it must not sort the k candidates of each."""
+    hits = search.knn_join(spark, sf0001)
+    plan = hits._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("WindowGroupLimit") < plan.index("MapInArrow")
+    assert "Exchange hashpartitioning(query_id" in plan[plan.rindex("WindowGroupLimit"):plan.index("MapInArrow")]
+
+
+def test_scores_held_at_a_time_are_bounded():
+    import numpy as np
+    from ragtables.operators import knn
+    sizes = []
+
+    class Measured(knn.RecordBlock):
+        def scores(self, queries, rows):
+            found = super().scores(queries, rows)
+            sizes.append(found.size)
+            return found
+
+    pick = np.random.default_rng(2)
+    records, queries = pick.normal(size=(40_000, 4)), pick.normal(size=(150, 4))
+    found = list(Measured(np.arange(40_000).astype(str), records, "l2sq", 30_000).nearest(np.arange(150), queries))
+    assert len(found) == 150 and max(sizes) <= 2_000_000
+
+
+def made_up_subsets(spark):
+    """Forty topics that choose the same three records, in different orders."""
+    rows = [(q, "slug", 1 + (i + q) % 3, "c", f"r{i}", 0.5, f"key{i}") for q in range(40) for i in range(3)]
+    places = spark.createDataFrame(rows, "query_id long, query_slug string, rank int, collection string, id string, distance double, result_key string")
+    records = spark.createDataFrame([("c", f"r{i}", {"id": f"r{i}", "question": f"line {i}\n}}\n"}) for i in range(3)],
+                                    "collection string, id string, metadata map<string,string>")
+    return places, records
+
+
+def test_shared_records_are_sent_once_to_a_batch_of_topics(spark, tmp_path):
+    import json
+    places, records = made_up_subsets(spark)
+    plan = search.with_records(places, records)._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate inline") < plan.index("Exchange")
+    path = search.export_places(places, records, str(tmp_path), "r")
+    topics = spark.createDataFrame([(q, "slug") for q in range(40)], "query_id long, query_text string")
+    listed = search.read_manifest(spark, path, topics).collect()
+    assert [r["n_records"] for r in listed] == [3] * 40
+    for row in listed:
+        held = json.loads(open(row["path"].replace("file://", "", 1), encoding="utf-8").read())
+        assert list(held) == [f"key{i}" for i in sorted(range(3), key=lambda i: (i + row["query_id"]) % 3)]
+        assert held["key1"]["QUESTION"] == "line 1\n}\n"
+
+
+def test_manifest_counts_records_without_holding_whole_files(spark, tmp_path):
+    places, records = made_up_subsets(spark)
+    path = search.export_places(places, records, str(tmp_path), "r")
+    listed = search.read_manifest(spark, path, spark.createDataFrame([(1, "a")], "query_id long, query_text string"))
+    assert "from_json" not in listed._jdf.queryExecution().optimizedPlan().toString() and listed.first()["n_records"] == 3
