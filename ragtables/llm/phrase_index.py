@@ -16,12 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ragtables.llm.tables import saved
+from ragtables.llm.tables import arrow_batches, saved
 
 #: Words in a segment (a longer document has one of its own), and windows searched in one pass.
-SEGMENT_WORDS, PASS_WINDOWS = 400_000, 500_000
-#: Bytes of segments that are written or read at a time.
-GROUP_BYTES = 16 << 20
+SEGMENT_WORDS, PASS_WINDOWS = 100_000, 500_000
+#: Bytes of texts or segments that a task writes or reads at a time.
+GROUP_BYTES = 4 << 20
 #: Lower-cases A-Z and blanks the ASCII bytes that are neither letters nor digits.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 SEGMENT = ("doc_ids array<long>, doc_starts array<int>, n_words int, "
@@ -62,7 +62,8 @@ def build_index(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pylist([_segment(ids, starts, words)], schema)
 
     segments = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(indexed, SEGMENT)
-    return saved(segments.select(F.monotonically_increasing_id().alias("segment"), "*"), "phrase_index", GROUP_BYTES)
+    with arrow_batches(docs.sparkSession, GROUP_BYTES):
+        return saved(segments.select(F.monotonically_increasing_id().alias("segment"), "*"), "phrase_index", GROUP_BYTES)
 
 
 def windows(items: DataFrame, size: int) -> DataFrame:
@@ -178,7 +179,8 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFram
     n_items. Repeated rows are judged one by one. Other columns are not read.
     """
     index = build_index(docs)
-    hits = saved(search(index, windows(items, size)), "phrase_hits")
+    with arrow_batches(docs.sparkSession, GROUP_BYTES):
+        hits = saved(search(index, windows(items, size)), "phrase_hits")
     document = ["segment", "doc"]
     earlier = Window.partitionBy(*document).orderBy("first", "last").rowsBetween(Window.unboundedPreceding, -1)
     fresh = F.col("last") - F.greatest(F.col("first") - 1, F.coalesce(F.max("last").over(earlier), F.lit(-1)))

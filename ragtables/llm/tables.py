@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ragtables.session import scratch_path
@@ -28,6 +29,21 @@ def saved(rows: DataFrame, name: str, group_bytes: int | None = None) -> DataFra
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def arrow_batches(spark: SparkSession, most: int) -> Iterator[None]:
+    """Let jobs that run meanwhile hand Python at most about ``most`` bytes of rows at a time.
+
+    Each task holds a batch several times over: Spark's buffers, what is sent and what Python makes of it.
+    """
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(most))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def spread(key: Column, rows: int) -> Column:
     """A bucket number for ``key``, with about ``BUCKET_ROWS`` of ``rows`` rows in each."""
     return F.pmod(F.xxhash64(key, F.lit("bucket")), F.lit(max(1, -(-rows // BUCKET_ROWS))))

@@ -368,3 +368,20 @@ def test_index_is_written_and_read_in_small_groups(spark):
     groups = [file.row_group(i).total_byte_size for file in files for i in range(file.num_row_groups)]
     assert index.count() == 12 and sum(groups) > 2 * phrase_index.GROUP_BYTES
     assert max(groups) < 1.5 * phrase_index.GROUP_BYTES
+
+
+def test_index_is_made_and_searched_in_small_batches(spark, monkeypatch):
+    """A task holds each batch of rows that Python gets several times over."""
+    key, seen = "spark.sql.execution.arrow.maxBytesPerBatch", {}
+    before = spark.conf.get(key)
+
+    def noted(rows, name, *rest):
+        seen[name] = int(spark.conf.get(key).rstrip("b"))
+        return tables.saved(rows, name, *rest)
+
+    monkeypatch.setattr(phrase_index, "saved", noted)
+    docs = spark.createDataFrame([(1, "red green blue")], "doc_id long, text string")
+    items = spark.createDataFrame([("a", "green blue")], "item_id string, text string")
+    assert phrase_index.contamination(docs, items).first()["n_hit"] == 2
+    assert max(seen["phrase_index"], seen["phrase_hits"]) <= phrase_index.GROUP_BYTES < 16 << 20
+    assert spark.conf.get(key) == before
