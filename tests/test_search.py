@@ -253,3 +253,20 @@ def test_manifest_counts_records_without_holding_whole_files(spark, tmp_path):
     path = search.export_places(places, records, str(tmp_path), "r")
     listed = search.read_manifest(spark, path, spark.createDataFrame([(1, "a")], "query_id long, query_text string"))
     assert "from_json" not in listed._jdf.queryExecution().optimizedPlan().toString() and listed.first()["n_records"] == 3
+
+
+def test_large_exports_are_compressed(spark, tmp_path, monkeypatch):
+    import gzip
+    import json
+    places, records = made_up_subsets(spark)
+    plain = search.export_places(places, records, str(tmp_path), "plain")
+    monkeypatch.setattr(search, "PLAIN_RECORDS", 119)
+    packed = search.export_places(places, records, str(tmp_path), "packed")
+    topics = spark.createDataFrame([(q, "slug") for q in range(40)], "query_id long, query_text string")
+    files = [{r["query_id"]: r for r in search.read_manifest(spark, path, topics).collect()} for path in (plain, packed)]
+    assert len(files[1]) == 40
+    for query_id, row in files[1].items():
+        assert row["path"].endswith(".gz") and row["n_records"] == 3
+        with open(files[0][query_id]["path"].replace("file://", "", 1), encoding="utf-8") as one, \
+                gzip.open(row["path"].replace("file://", "", 1), "rt", encoding="utf-8") as other:
+            assert list(json.load(one).items()) == list(json.load(other).items())
