@@ -81,11 +81,13 @@ def line_keys(lines: DataFrame, edits: int) -> DataFrame:
                             index = [(n, i, a, b) for i, (a, b) in enumerate(segments(n, edits))]
                             # A line's own segments serve as probes too.
                             shapes[n] = [(*part, True) for part in index] + [(*probe, False) for probe in probes(n, edits) if probe not in index]
-                    shape = shapes[len(text)]
-                    keys += [xxhash.xxh64_intdigest(text[a:b].encode("utf-8", "surrogatepass"), size * 64 + i) for size, i, a, b, _ in shape]
-                    ids += [line] * len(shape)
-                    classes += [characters(text)] * len(shape)
-                    indexed += [x[-1] for x in shape]
+                    # One changed character changes a word or parts it in two: the words before or after it find the pair too.
+                    if edits != 1 or len(words) <= LEAST_WORDS:
+                        shape = shapes[len(text)]
+                        keys += [xxhash.xxh64_intdigest(text[a:b].encode("utf-8", "surrogatepass"), size * 64 + i) for size, i, a, b, _ in shape]
+                        ids += [line] * len(shape)
+                        classes += [characters(text)] * len(shape)
+                        indexed += [x[-1] for x in shape]
                     if edits and len(words) >= LEAST_WORDS:
                         shape = shapes[len(words)]
                         keys += [xxhash.xxh64_intdigest(" ".join(words[a:b]).encode("utf-8", "surrogatepass"), WORDS + size * 64 + i)
@@ -156,7 +158,7 @@ def similar_lines(lines: DataFrame, edits: int) -> DataFrame:
     keys = saved(line_keys(lines, edits), "line_keys")
     index = keys.where("indexed").select("key", F.col("line").alias("b"), F.col("chars").alias("b_chars"))
     found = keys.join(index, "key").where(
-        (F.col("line") != F.col("b")) & (F.bit_count(F.col("chars").bitwiseXOR(F.col("b_chars"))) <= 2 * edits))
+        (F.col("line") != F.col("b")) & (F.bit_count(F.col("chars").bitwiseXOR(F.col("b_chars"))) <= 2 * edits + 1))  # a word parted in two changes three classes
     pairs = saved(found.select(F.least("line", "b").alias("a"), F.greatest("line", "b").alias("b")).distinct(), "line_pairs")
     texts = lines.join(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct(), "line", "left_semi")
     texts = saved(texts.select("line", "text"), "line_texts")

@@ -385,3 +385,19 @@ def test_index_is_made_and_searched_in_small_batches(spark, monkeypatch):
     assert phrase_index.contamination(docs, items).first()["n_hit"] == 2
     assert max(seen["phrase_index"], seen["phrase_hits"]) <= phrase_index.GROUP_BYTES < 16 << 20
     assert spark.conf.get(key) == before
+
+
+def test_long_lines_are_found_by_their_words_alone(spark):
+    """Lines of many words need half as many keys, and no pair one character apart is lost."""
+    line = "one two three four five six seven eight nine ten eleven"
+    texts = [line] + [line[:i] + c + line[i + d:] for i in range(len(line)) for c, d in (("", 1), (" ", 0), (" ", 1), ("x", 0), ("x", 1))]
+    # Ten words on the one side and nine on the other.
+    ten = "red green blue white black brown pink grey gold lime"
+    texts += [ten] + [ten[:i] + ten[i + 1:] for i, c in enumerate(ten) if c == " "]
+    texts = sorted(set(texts))
+    lines = spark.createDataFrame([*enumerate(texts)], "line long, text string")
+    assert line_dedup.line_keys(lines.where(F.col("text") == line), 1).count() == 4
+    found = {tuple(row) for row in line_dedup.similar_lines(lines, 1).collect()}
+    pairs = [(a, b) for a in range(len(texts)) for b in range(a + 1, len(texts))]
+    near = line_dedup.alike([texts[a] for a, _ in pairs], [texts[b] for _, b in pairs], 1)
+    assert found == {pair for pair, ok in zip(pairs, near) if ok} and len(found) > 200
