@@ -255,6 +255,24 @@ def test_manifest_counts_records_without_holding_whole_files(spark, tmp_path):
     assert "from_json" not in listed._jdf.queryExecution().optimizedPlan().toString() and listed.first()["n_records"] == 3
 
 
+def test_manifest_of_exported_rows_reads_no_file_again(spark, tmp_path):
+    places, records = made_up_subsets(spark)
+    path = search.export_places(places, records, str(tmp_path), "r")
+    topics = spark.createDataFrame([(q, "slug") for q in range(40)], "query_id long, query_text string")
+    listed = search.read_manifest(spark, path, topics, places)
+    assert "text" not in "".join(x for x in listed._jdf.queryExecution().executedPlan().toString().split("\n") if "FileScan" in x)
+    assert listed.schema == search.read_manifest(spark, path, topics).schema
+    assert sorted(listed.collect()) == sorted(search.read_manifest(spark, path, topics).collect())
+
+
+def test_stored_lists_are_parsed_once(spark):
+    from ragtables.functions.qa import decode_list
+    df = spark.createDataFrame([('["a", " b"]',), ("a\nb",), (None,)], "v string").select(decode_list("v", "contexts").alias("items"))
+    # One call finds out whether the text is a JSON list, the other takes its items.
+    assert df._jdf.queryExecution().optimizedPlan().toString().lower().count("from_json") == 2
+    assert [row["items"] for row in df.collect()] == [["a", "b"], ["a", "b"], []]
+
+
 def test_large_exports_are_compressed(spark, tmp_path, monkeypatch):
     import gzip
     import json
