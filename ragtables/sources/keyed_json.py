@@ -87,8 +87,9 @@ def file_summary(files: DataFrame, content: str = "content") -> DataFrame:
     df = files.withColumn("_m", parse_keyed(content))
     obj = F.col("_m").isNotNull()
     entries = F.map_entries("_m")
-    values_ok = F.forall(entries, lambda e: e["value"].isNull() | is_record(e["value"]))
-    valid = obj & F.coalesce(values_ok, F.lit(False))
+    # A filter on ``valid`` takes the parser along: bound once, it reads each file once.
+    valid = let("_m", lambda m: F.coalesce(
+        F.forall(F.map_entries(m), lambda e: e["value"].isNull() | is_record(e["value"])), F.lit(False)))
     n_keys = F.size(entries).cast("bigint")
     n_distinct = F.size(F.array_distinct(F.map_keys("_m"))).cast("bigint")
     n_null = F.size(F.filter(entries, lambda e: e["value"].isNull())).cast("bigint")

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ragtables.functions import qa
+from ragtables.operators.joins import checked_broadcast
 from ragtables.session import scratch_path
 from ragtables.sources.keyed_json import is_record, parse_keyed, record_text
 
@@ -101,6 +102,21 @@ def _cut(starts: dict[int, tuple[bool, int]], unclosed: int | None):
     return run
 
 
+def put_together(parts: DataFrame) -> DataFrame:
+    """Whole members (start, seq, text) from the ``parts`` of all ranges.
+
+    Only the few that run on into later ranges need another part. Those parts go to the members, which stay where they are.
+    """
+    # The end of a member belongs to the last one that starts in an earlier range.
+    order = Window.orderBy("start").rowsBetween(Window.unboundedPreceding, -1)  # one row for each range
+    last = parts.groupBy("start").agg(F.max("seq").alias("seq"))
+    owners = last.select("start", F.last(F.when(F.col("seq") > 0, F.struct("start", "seq")), ignorenulls=True).over(order).alias("owner"))
+    rest = (parts.where("seq = 0").join(owners, "start").groupBy(F.col("owner.start").alias("start"), F.col("owner.seq").alias("seq"))
+            .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct(F.col("start").alias("at"), "text"))), lambda x: x["text"]), "").alias("rest")))
+    return (parts.where("seq > 0").join(checked_broadcast(rest), ["start", "seq"], "left")
+            .select("start", "seq", F.concat("text", F.coalesce("rest", F.lit(""))).alias("text")))
+
+
 def members(spark: SparkSession, path: str) -> DataFrame:
     """The members of the JSON object in the file ``path``, as (start, seq, doc_id, raw) in the order of start and seq.
 
@@ -122,16 +138,9 @@ def members(spark: SparkSession, path: str) -> DataFrame:
     pieces.mapInPandas(_cut(starts, unclosed), _PARTS).write.parquet(found)
     parts = spark.read.schema(_PARTS).parquet(found)
     around = [row[0].strip(" \t\r\n") for row in parts.where((F.col("seq") == -1) & F.col("text").rlike(r"[^ \t\r\n]")).select("text").take(2)]
-    # The end of a member belongs to the last one that starts in an earlier range.
-    order = Window.orderBy("start").rowsBetween(Window.unboundedPreceding, -1)  # one row for each range
-    last = parts.groupBy("start").agg(F.max("seq").alias("seq"))
-    owners = last.select("start", F.last(F.when(F.col("seq") > 0, F.struct("start", "seq")), ignorenulls=True).over(order).alias("owner"))
-    rest = (parts.where("seq = 0").join(owners, "start").groupBy(F.col("owner.start").alias("start"), F.col("owner.seq").alias("seq"))
-            .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct(F.col("start").alias("at"), "text"))), lambda x: x["text"]), "").alias("rest")))
-    whole = parts.where("seq > 0").join(rest, ["start", "seq"], "left").select("start", "seq", F.concat("text", F.coalesce("rest", F.lit(""))).alias("text"))
     entry = F.map_entries(parse_keyed(F.concat(F.lit("{"), F.col("text"), F.lit("}"))))
     read = scratch_path(spark, "large_json_members")
-    whole.select("start", "seq", "text", entry.alias("entry")).write.parquet(read)
+    put_together(parts).select("start", "seq", "text", entry.alias("entry")).write.parquet(read)
     table = spark.read.parquet(read)
     empty = not table.where("text rlike '[^ \\\\t\\\\r\\\\n]'").limit(1).count() and table.count() == 1
     if around != ["{"] or not empty and not table.where("entry is null or size(entry) <> 1").isEmpty():

@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from ragtables.sources.large_json import import_records, members
+from ragtables.sources.large_json import import_records, members, put_together
 
 
 @pytest.fixture
@@ -49,3 +49,17 @@ def test_incomplete_files_fail(spark, tmp_path, text):
 
 def test_empty_object(spark, tmp_path):
     assert import_records(spark, write(tmp_path, " { } \n")).count() == 0
+
+
+def test_whole_members_are_not_shuffled(spark):
+    """Only the ends of members that run on into later ranges are sent anywhere."""
+    parts = spark.createDataFrame([(0, 1, '"a": 1'), (0, 2, '"b": "x'), (9, 0, "y"), (18, 0, 'z"'), (18, 1, '"c": 2')], "start long, seq long, text string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        whole = put_together(parts)
+        plan = whole._jdf.queryExecution().optimizedPlan().toString()
+        rows = sorted(tuple(row) for row in whole.collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "strategy=broadcast" in plan.split("Join LeftOuter")[1].split("\n")[0]
+    assert rows == [(0, 1, '"a": 1'), (0, 2, '"b": "xyz"'), (18, 1, '"c": 2')]
