@@ -21,11 +21,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ragtables.llm.tables import running_sum, saved, spread
+from ragtables.llm.tables import arrow_batches, running_sum, saved, spread
 from ragtables.session import raise_window_group_limit
 
 #: Bytes of text that are counted at once.
 BLOCK_BYTES = 8_000_000
+#: Bytes of counted blocks and filters that a task hands to Python at once: their rows take megabytes.
+BATCH_BYTES = 4_000_000
 #: Words of text for each slice of the filters: more text has more slices, not larger ones.
 SLICE_WORDS = 1_000_000
 #: Words that split a text into pieces, once each stands between spaces.
@@ -270,19 +272,21 @@ def frequent_phrases(docs: DataFrame, longest: int = 5, least: int = 100) -> tup
     words = saved(running_sum(saved(words, "frequent_words"), [], spread(F.col("phrase"), rows // least), [F.col("phrase"), F.col("lang")], F.lit(1), "id"), "word_ids")
     known = (blocks.select("block", "lang", F.posexplode("words").alias("code", "phrase")).join(words, ["lang", "phrase"])
              .groupBy("block").agg(F.collect_list(F.struct(F.col("code").cast("long").alias("code"), "id")).alias("known")))
-    coded = saved(renumbered(blocks.join(known, "block").select("block", "known", "codes"), lambda codes: codes), "coded_blocks")
+    with arrow_batches(docs.sparkSession, BATCH_BYTES):
+        coded = saved(renumbered(blocks.join(known, "block").select("block", "known", "codes"), lambda codes: codes), "coded_blocks")
     slices = 1 << (rows // SLICE_WORDS).bit_length()
     found = [words.select("id", "lang", "phrase", "n")]
     sizes = [words.count()]
-    for length in range(2, longest + 1):
-        if not sizes[-1]:
-            break
-        phrases, coded = counted(coded, length, (sizes[-1], sizes[0]), slices, least)
-        named = (phrases.join(found[-1].select(F.col("id").alias("first"), "lang", F.col("phrase").alias("start")), "first")
-                 .join(words.select(F.col("id").alias("last"), F.col("phrase").alias("end")), "last"))
-        found.append(saved(named.select("id", "lang", F.concat_ws(" ", "start", "end").alias("phrase"), "n"), "named_phrases"))
-        sizes.append(found[-1].count())
-        coded = saved(coded, "coded_blocks") if length < longest and sizes[-1] else coded
+    with arrow_batches(docs.sparkSession, BATCH_BYTES):
+        for length in range(2, longest + 1):
+            if not sizes[-1]:
+                break
+            phrases, coded = counted(coded, length, (sizes[-1], sizes[0]), slices, least)
+            named = (phrases.join(found[-1].select(F.col("id").alias("first"), "lang", F.col("phrase").alias("start")), "first")
+                     .join(words.select(F.col("id").alias("last"), F.col("phrase").alias("end")), "last"))
+            found.append(saved(named.select("id", "lang", F.concat_ws(" ", "start", "end").alias("phrase"), "n"), "named_phrases"))
+            sizes.append(found[-1].count())
+            coded = saved(coded, "coded_blocks") if length < longest and sizes[-1] else coded
     table = found[0].withColumn("length", F.lit(1))
     for length, more in enumerate(found[1:], 2):
         table = table.unionByName(more.withColumn("length", F.lit(length)))

@@ -60,3 +60,14 @@ def test_filters_and_permutations_lose_nothing():
 
 def test_no_texts(spark):
     assert c.collocations(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_counted_blocks_reach_python_in_small_batches(spark, monkeypatch):
+    """Their rows take megabytes, and a task holds a batch several times over."""
+    from ragtables.llm import collocations as steps
+    key, seen, run = "spark.sql.execution.arrow.maxBytesPerBatch", [], steps.counted
+    before = spark.conf.get(key)
+    monkeypatch.setattr(steps, "counted", lambda *rest: seen.append(spark.conf.get(key)) or run(*rest))
+    table, _ = steps.frequent_phrases(spark.createDataFrame([("en", "a b a b")], "lang string, text string"), 2, 2)
+    assert seen == [str(steps.BATCH_BYTES)] and spark.conf.get(key) == before
+    assert {(row["phrase"], row["n"]) for row in table.collect()} == {("a", 2), ("b", 2), ("a b", 2)}
