@@ -29,6 +29,8 @@ LEAST_WORDS = 10
 #: Keeps keys of words apart from those of characters.
 WORDS = 1 << 62
 KEYS = "key long, line long, chars long, indexed boolean"
+#: Most numbers of 64 bits in the filter that picks the lines to compare: about 40 MB in each executor, however many lines there are.
+FILTER_WORDS = 1 << 20
 
 
 def segments(length: int, edits: int) -> list[tuple[int, int]]:
@@ -68,13 +70,13 @@ def word_classes(words: list[str]) -> int:
 
 
 def line_keys(lines: DataFrame, edits: int) -> DataFrame:
-    """Index entries and probes of distinct ``lines`` (line, text)."""
+    """Index entries and probes of ``lines`` (line, text). If a line is given more than once, they may repeat."""
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shapes: dict[int, list[tuple[int, int, int, int, bool]]] = {}
         for batch in batches:
             for part in range(0, len(batch), 2000):
                 keys, ids, classes, indexed = [], [], [], []
-                for line, text in zip(*(batch[name].slice(part, 2000).to_pylist() for name in ("line", "text"))):
+                for line, text in dict(zip(*(batch[name].slice(part, 2000).to_pylist() for name in ("line", "text")))).items():
                     words = text.split(" ")
                     for n in (len(text), len(words)):
                         if n not in shapes:
@@ -153,15 +155,26 @@ def alike(left: list[str], right: list[str], edits: int) -> np.ndarray:
     return near
 
 
+def among(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The distinct ``lines`` (line, text) whose ``line`` is in ``wanted`` (line).
+
+    Few lines are wanted, so most others are dropped where they are read, by a filter with a bit for each class of
+    hashes. Only the rest, not the whole corpus, is shuffled for the exact join.
+    """
+    word, bit = F.pmod(F.shiftright("line", 6), F.lit(FILTER_WORDS)), F.expr("shiftleft(1L, cast(line & 63 as int))")
+    bits = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    likely = lines.withColumn("word", word).join(F.broadcast(bits), "word").where(F.col("bits").bitwiseAND(bit) != 0)
+    return likely.select("line", "text").dropDuplicates(["line"]).join(wanted, "line", "left_semi")
+
+
 def similar_lines(lines: DataFrame, edits: int) -> DataFrame:
-    """Pairs (a, b) of distinct ``lines`` (line, text) that are :func:`alike`; ``text`` must not be empty."""
-    keys = saved(line_keys(lines, edits), "line_keys")
+    """Pairs (a, b) of ``lines`` (line, text) that are :func:`alike`; rows may repeat, and ``text`` must not be empty."""
+    keys = saved(line_keys(lines, edits).distinct(), "line_keys")
     index = keys.where("indexed").select("key", F.col("line").alias("b"), F.col("chars").alias("b_chars"))
     found = keys.join(index, "key").where(
         (F.col("line") != F.col("b")) & (F.bit_count(F.col("chars").bitwiseXOR(F.col("b_chars"))) <= 2 * edits + 1))  # a word parted in two changes three classes
     pairs = saved(found.select(F.least("line", "b").alias("a"), F.greatest("line", "b").alias("b")).distinct(), "line_pairs")
-    texts = lines.join(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct(), "line", "left_semi")
-    texts = saved(texts.select("line", "text"), "line_texts")
+    texts = saved(among(lines, pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()), "line_texts")
 
     def verified(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -186,8 +199,8 @@ def repeated_lines(docs: DataFrame, edits: int = 1) -> DataFrame:
     hashes = F.transform(split, lambda x: F.when(x.rlike(r"[^\x20\x09-\x0D]"), F.xxhash64(x)))
     docs_lines = saved(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", hashes.alias("lines")), "lines")
     long_lines = (docs.select(F.explode(split).alias("text")).where((F.length("text") >= LEAST_CHARS) & F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-                  .withColumn("line", F.xxhash64("text")).dropDuplicates(["line"]))
-    roots = components(similar_lines(saved(long_lines, "distinct_lines"), edits))
+                  .withColumn("line", F.xxhash64("text")))
+    roots = components(similar_lines(long_lines, edits))
     places = docs_lines.select("row", "doc_id", F.posexplode("lines").alias("place", "line")).where("line is not null")
     grouped = saved(places.join(roots, places.line == roots.node, "left")
                     .select("row", "doc_id", "place", F.coalesce("root", "line").alias("root")), "line_places")

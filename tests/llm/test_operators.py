@@ -401,3 +401,32 @@ def test_long_lines_are_found_by_their_words_alone(spark):
     pairs = [(a, b) for a in range(len(texts)) for b in range(a + 1, len(texts))]
     near = line_dedup.alike([texts[a] for a, _ in pairs], [texts[b] for _, b in pairs], 1)
     assert found == {pair for pair, ok in zip(pairs, near) if ok} and len(found) > 200
+
+
+def test_only_lines_to_compare_are_kept_with_their_text(spark, monkeypatch):
+    """Most lines are like no other; their texts are neither saved nor shuffled."""
+    kept = []
+
+    def noted(rows, name, *rest):
+        out = tables.saved(rows, name, *rest)
+        if "text" in out.columns:
+            kept.extend(row["text"] for row in out.select("text").collect())
+        return out
+
+    monkeypatch.setattr(line_dedup, "saved", noted)
+    near = ["Both of these lines are nearly equal.", "Both of these lines are nearly equal!"]
+    others = [f"{n:x} stands alone in this line {n * n:x}" for n in range(10 ** 6, 10 ** 8, 10 ** 6)]
+    docs = spark.createDataFrame([(i, f"{line}\n{near[i % 2]}") for i, line in enumerate(others)], "doc_id long, text string")
+    rows = line_dedup.repeated_lines(docs).orderBy("doc_id").collect()
+    assert [r["repeated"] for r in rows] == [[], *[[1]] * (len(others) - 1)]
+    assert sorted(kept) == sorted(near)
+
+
+@pytest.mark.parametrize("words", [1, 1 << 20])
+def test_lines_are_chosen_by_their_whole_hash(spark, monkeypatch, words):
+    monkeypatch.setattr(line_dedup, "FILTER_WORDS", words)
+    ids = [0, 63, 64, -1, -64, -2 ** 63, 2 ** 63 - 1, 5, 5 + (1 << 26), 5 + (1 << 40)]
+    lines = spark.createDataFrame([(i, str(i)) for i in ids] * 3, "line long, text string")
+    for wanted in (ids[::2], ids[1::2], []):
+        found = line_dedup.among(lines, spark.createDataFrame([(i,) for i in wanted], "line long")).collect()
+        assert sorted(map(tuple, found)) == sorted((i, str(i)) for i in wanted)
