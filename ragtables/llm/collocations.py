@@ -21,11 +21,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ragtables.llm.tables import arrow_batches, running_sum, saved, spread
+from ragtables.llm.tables import arrow_batches, likely, running_sum, saved, spread
 from ragtables.session import raise_window_group_limit
 
 #: Bytes of text that are counted at once.
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 4_000_000
 #: Bytes of counted blocks and filters that a task hands to Python at once: their rows take megabytes.
 BATCH_BYTES = 4_000_000
 #: Words of text for each slice of the filters: more text has more slices, not larger ones.
@@ -41,12 +41,14 @@ COUNTED = ("slice int, block long, codes array<long>, places array<long>, firsts
 
 def compressed(numbers: np.ndarray) -> bytes:
     """An array of whole numbers as bytes: those of a whole block stay small in Spark's rows."""
-    data = numbers.astype(NUMBERS).tobytes()
-    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+    width = 8 if len(numbers) and max(-int(numbers.min()), int(numbers.max())) >> 31 else 4
+    data = numbers.astype(f"<i{width}").tobytes()
+    return bytes([width]) + len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
 
 
 def expanded(data: bytes) -> np.ndarray:
-    return np.frombuffer(pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd"), NUMBERS)
+    numbers = np.frombuffer(pa.decompress(data[9:], int.from_bytes(data[1:9], "little"), "zstd"), f"<i{data[0]}")
+    return numbers.astype(NUMBERS, copy=False)
 
 
 class Permutation:
@@ -153,23 +155,23 @@ def renumbered(blocks: DataFrame, codes, length: int = 1) -> DataFrame:
     """The blocks (block, words, grams) with new numbers in ``grams``, from rows (block, known, others).
 
     ``codes`` makes one code for each place from the arrays in the other columns; ``known`` has pairs (code, id). Codes without
-    a pair become -1. The first numbers of a block are those of its words. Later, a word where no known phrase of ``length``
+    a pair become -1. The first numbers of a block are those of its words, and ``grams`` is null. Later, a word where no known phrase of ``length``
     words ends becomes -1 too: no longer phrase can end there.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
-                arrays = [expanded(column[row].as_py()) for column in batch.columns[2:]]
+                arrays = [expanded(column[row].as_py()) for column in batch.columns[2:] if column[row].is_valid]
                 found = codes(*arrays)
                 known, ids = (side.to_numpy() for side in batch["known"][row].values.flatten())
                 order = np.argsort(known)
                 at = order[np.minimum(np.searchsorted(known, found, sorter=order), len(known) - 1)]
                 grams = np.where(known[at] == found, ids[at], -1)
-                words = grams
-                if len(arrays) > 1:
-                    words = np.full(len(grams), -1, NUMBERS)
+                words, longer = grams, None
+                if length > 1:
+                    words, longer = np.full(len(grams), -1, NUMBERS), compressed(grams)
                     words[length - 1:] = np.where(grams[:len(grams) - length + 1] >= 0, arrays[0][length - 1:], -1)
-                yield pa.RecordBatch.from_arrays([batch["block"].slice(row, 1), *(pa.array([compressed(x)], pa.binary()) for x in (words, grams))],
+                yield pa.RecordBatch.from_arrays([batch["block"].slice(row, 1), *(pa.array([x], pa.binary()) for x in (compressed(words), longer))],
                                                  names=["block", "words", "grams"])
     return blocks.mapInArrow(run, "block long, words binary, grams binary")
 
@@ -177,15 +179,16 @@ def renumbered(blocks: DataFrame, codes, length: int = 1) -> DataFrame:
 def counted(blocks: DataFrame, length: int, sizes: tuple[int, int], slices: int, least: int) -> tuple[DataFrame, DataFrame]:
     """Count the phrases of ``length`` words in ``blocks`` (block, words, grams), and keep those found ``least`` times.
 
-    ``grams`` has the number of the phrase that is one word shorter at each place, or -1. ``sizes`` says how many such
+    ``grams`` has the number of the phrase that is one word shorter at each place, or -1; null stands for ``words``. ``sizes`` says how many such
     phrases and words there are. Returns the phrases (id, first, last, n) and the blocks with the longer phrases in ``grams``.
     """
     word_bits, slice_bits = max(1, sizes[1].bit_length()), slices.bit_length() - 1
     bits = max(max(1, sizes[0].bit_length()) + word_bits, slice_bits + 1)
     low, shift = bits - slice_bits, np.uint64(word_bits)
 
-    def codes(words: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    def codes(words: np.ndarray, grams: np.ndarray | None = None) -> np.ndarray:
         """The permuted number of the phrase at each place of a block, or -1."""
+        grams = words if grams is None else grams
         out = np.full(len(words), -1, NUMBERS)
         first, last = grams[:len(words) - length + 1], words[length - 1:]
         at = np.flatnonzero((first >= 0) & (last >= 0) & (grams[1:len(words) - length + 2] >= 0))
@@ -197,7 +200,7 @@ def counted(blocks: DataFrame, length: int, sizes: tuple[int, int], slices: int,
         for batch in batches:
             for row in range(len(batch)):
                 block, *arrays = (batch[name][row].as_py() for name in ("block", "words", "grams"))
-                found = codes(*map(expanded, arrays))
+                found = codes(*(expanded(x) for x in arrays if x is not None))
                 keys, counts = np.unique(found[found != -1].view(np.uint64), return_counts=True)
                 cuts = np.searchsorted(keys, np.arange(slices + 1, dtype=np.uint64) << np.uint64(low)) if slices > 1 else [0, len(keys)]
                 rows = [(i, block, packed_filter(keys[a:b] & np.uint64((1 << low) - 1), counts[a:b], low))
@@ -242,7 +245,7 @@ def counted(blocks: DataFrame, length: int, sizes: tuple[int, int], slices: int,
             yield from frequent(now, sums, filters)
 
     parts = blocks.mapInArrow(filled, PARTS).repartition("slice").sortWithinPartitions("slice")
-    found = saved(parts.mapInArrow(summed, COUNTED), "phrase_counts")
+    found = saved(parts.mapInArrow(summed, COUNTED), "phrase_counts", BATCH_BYTES)
     whole = found.where("block is null")
     before = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)  # one row for each slice
     starts = whole.select("slice", F.coalesce(F.sum(F.size("codes")).over(before), F.lit(0)).alias("start"))
@@ -264,16 +267,17 @@ def frequent_phrases(docs: DataFrame, longest: int = 5, least: int = 100) -> tup
     don't reach over the marks and line ends in ``BREAKS``. Null texts are empty, null languages ``und``.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    blocks = saved(texts.mapInArrow(_blocks, BLOCKS), "text_blocks")
+    blocks = saved(texts.mapInArrow(_blocks, BLOCKS), "text_blocks", BATCH_BYTES)
     totals = saved(blocks.groupBy("lang").agg(F.sum("total").alias("total")), "language_words")
     rows = totals.agg(F.sum("total")).first()[0] or 0
     words = (blocks.select("lang", F.inline(F.arrays_zip("words", "counts"))).groupBy("lang", F.col("words").alias("phrase"))
              .agg(F.sum("counts").alias("n")).where(F.col("n") >= least))
     words = saved(running_sum(saved(words, "frequent_words"), [], spread(F.col("phrase"), rows // least), [F.col("phrase"), F.col("lang")], F.lit(1), "id"), "word_ids")
-    known = (blocks.select("block", "lang", F.posexplode("words").alias("code", "phrase")).join(words, ["lang", "phrase"])
+    placed = blocks.select("block", "lang", F.posexplode("words").alias("code", "phrase"))
+    known = (likely(placed, words, F.xxhash64("lang", "phrase")).join(words, ["lang", "phrase"])
              .groupBy("block").agg(F.collect_list(F.struct(F.col("code").cast("long").alias("code"), "id")).alias("known")))
     with arrow_batches(docs.sparkSession, BATCH_BYTES):
-        coded = saved(renumbered(blocks.join(known, "block").select("block", "known", "codes"), lambda codes: codes), "coded_blocks")
+        coded = saved(renumbered(blocks.join(known, "block").select("block", "known", "codes"), lambda codes: codes), "coded_blocks", BATCH_BYTES)
     slices = 1 << (rows // SLICE_WORDS).bit_length()
     found = [words.select("id", "lang", "phrase", "n")]
     sizes = [words.count()]
@@ -286,7 +290,7 @@ def frequent_phrases(docs: DataFrame, longest: int = 5, least: int = 100) -> tup
                      .join(words.select(F.col("id").alias("last"), F.col("phrase").alias("end")), "last"))
             found.append(saved(named.select("id", "lang", F.concat_ws(" ", "start", "end").alias("phrase"), "n"), "named_phrases"))
             sizes.append(found[-1].count())
-            coded = saved(coded, "coded_blocks") if length < longest and sizes[-1] else coded
+            coded = saved(coded, "coded_blocks", BATCH_BYTES) if length < longest and sizes[-1] else coded
     table = found[0].withColumn("length", F.lit(1))
     for length, more in enumerate(found[1:], 2):
         table = table.unionByName(more.withColumn("length", F.lit(length)))

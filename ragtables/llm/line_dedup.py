@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ragtables.llm.chain import Steps
 from ragtables.llm.components import components
-from ragtables.llm.tables import saved
+from ragtables.llm.tables import likely, saved
 
 #: Shorter lines count as repeated only if they are equal.
 LEAST_CHARS = 20
@@ -29,8 +29,6 @@ LEAST_WORDS = 10
 #: Keeps keys of words apart from those of characters.
 WORDS = 1 << 62
 KEYS = "key long, line long, chars long, indexed boolean"
-#: Most numbers of 64 bits in the filter that picks the lines to compare: about 40 MB in each executor, however many lines there are.
-FILTER_WORDS = 1 << 20
 
 
 def segments(length: int, edits: int) -> list[tuple[int, int]]:
@@ -156,15 +154,8 @@ def alike(left: list[str], right: list[str], edits: int) -> np.ndarray:
 
 
 def among(lines: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The distinct ``lines`` (line, text) whose ``line`` is in ``wanted`` (line).
-
-    Few lines are wanted, so most others are dropped where they are read, by a filter with a bit for each class of
-    hashes. Only the rest, not the whole corpus, is shuffled for the exact join.
-    """
-    word, bit = F.pmod(F.shiftright("line", 6), F.lit(FILTER_WORDS)), F.expr("shiftleft(1L, cast(line & 63 as int))")
-    bits = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
-    likely = lines.withColumn("word", word).join(F.broadcast(bits), "word").where(F.col("bits").bitwiseAND(bit) != 0)
-    return likely.select("line", "text").dropDuplicates(["line"]).join(wanted, "line", "left_semi")
+    """The distinct ``lines`` (line, text) whose ``line`` is in ``wanted`` (line): few, so the whole corpus is not shuffled."""
+    return likely(lines.select("line", "text"), wanted, F.col("line")).dropDuplicates(["line"]).join(wanted, "line", "left_semi")
 
 
 def similar_lines(lines: DataFrame, edits: int) -> DataFrame:

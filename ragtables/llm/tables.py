@@ -12,6 +12,8 @@ from ragtables.session import scratch_path
 
 #: Rows that one window of a running sum holds on average.
 BUCKET_ROWS = 10_000
+#: Most numbers of 64 bits in the filter of :func:`likely`: about 40 MB in each executor, however many rows there are.
+FILTER_WORDS = 1 << 20
 
 
 def saved(rows: DataFrame, name: str, group_bytes: int | None = None) -> DataFrame:
@@ -44,6 +46,18 @@ def arrow_batches(spark: SparkSession, most: int) -> Iterator[None]:
         spark.conf.set(key, before)
 
 
+def likely(rows: DataFrame, wanted: DataFrame, key: Column) -> DataFrame:
+    """The ``rows`` whose ``key``, a 64-bit hash of columns that both tables have, is in ``wanted``, and few others.
+
+    Before a join that keeps few rows, this drops most others where they are read, by a filter with a bit for each
+    class of hashes. So they are not shuffled. It never drops a row that the join would keep.
+    """
+    word, place = F.pmod(F.shiftright("_key", 6), F.lit(FILTER_WORDS)), F.expr("shiftleft(1L, cast(_key & 63 as int))")
+    bits = wanted.select(key.alias("_key")).groupBy(word.alias("_word")).agg(F.bit_or(place).alias("_bits"))
+    found = rows.withColumn("_key", key).withColumn("_word", word).join(F.broadcast(bits), "_word")
+    return found.where(F.col("_bits").bitwiseAND(place) != 0).select(*rows.columns)
+
+
 def spread(key: Column, rows: int) -> Column:
     """A bucket number for ``key``, with about ``BUCKET_ROWS`` of ``rows`` rows in each."""
     return F.pmod(F.xxhash64(key, F.lit("bucket")), F.lit(max(1, -(-rows // BUCKET_ROWS))))

@@ -71,3 +71,16 @@ def test_counted_blocks_reach_python_in_small_batches(spark, monkeypatch):
     table, _ = steps.frequent_phrases(spark.createDataFrame([("en", "a b a b")], "lang string, text string"), 2, 2)
     assert seen == [str(steps.BATCH_BYTES)] and spark.conf.get(key) == before
     assert {(row["phrase"], row["n"]) for row in table.collect()} == {("a", 2), ("b", 2), ("a b", 2)}
+
+
+def test_blocks_hand_on_each_number_once(spark, monkeypatch):
+    """Rows of blocks take megabytes: numbers take four bytes where they fit, and those of words aren't repeated as phrases."""
+    for numbers in ([], [0, -1, 2 ** 31 - 1], [-2 ** 31 - 1, 5], [2 ** 31]):
+        assert c.expanded(c.compressed(np.array(numbers, np.int64))).tolist() == numbers
+    spread_out = np.random.default_rng(1).integers(0, 2 ** 31, 10_000)
+    assert len(c.compressed(spread_out)) < 4.1 * len(spread_out)
+    blocks, run = [], c.counted
+    monkeypatch.setattr(c, "counted", lambda coded, *rest: blocks.append(coded.collect()) or run(coded, *rest))
+    table, _ = c.frequent_phrases(spark.createDataFrame([("en", "a b c a b c")], "lang string, text string"), 3, 2)
+    assert [[row["grams"] is None for row in rows] for rows in blocks] == [[True], [False]]
+    assert {row["phrase"] for row in table.where("length = 3").collect()} == {"a b c"}

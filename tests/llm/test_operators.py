@@ -424,7 +424,7 @@ def test_only_lines_to_compare_are_kept_with_their_text(spark, monkeypatch):
 
 @pytest.mark.parametrize("words", [1, 1 << 20])
 def test_lines_are_chosen_by_their_whole_hash(spark, monkeypatch, words):
-    monkeypatch.setattr(line_dedup, "FILTER_WORDS", words)
+    monkeypatch.setattr(tables, "FILTER_WORDS", words)
     ids = [0, 63, 64, -1, -64, -2 ** 63, 2 ** 63 - 1, 5, 5 + (1 << 26), 5 + (1 << 40)]
     lines = spark.createDataFrame([(i, str(i)) for i in ids] * 3, "line long, text string")
     for wanted in (ids[::2], ids[1::2], []):
